@@ -62,6 +62,9 @@ def statement(name: str) -> str:
     if not fragments:
         return body
     ctes = ",\n".join(f"{n} AS (\n{_parse(n)[1]}\n)" for n in fragments)
+    recursive = re.match(r"(?is)^with\s+recursive\s", body)
+    if recursive:
+        return f"WITH RECURSIVE {ctes},\n{body[recursive.end():].lstrip()}"
     if re.match(r"(?is)^with\s", body):
         return f"WITH {ctes},\n{body[4:].lstrip()}"
     return f"WITH {ctes}\n{body}"

@@ -10,11 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.models import dimensions, facts, marts, ods
-from tidewater.reports import analyst
-from tidewater.tables import read_table
+from tidewater.quality import checks, integrity
+from tidewater.reports import analyst, customers, operations, subscriptions
+from tidewater.session import fresh_dir
+from tidewater.tables import STAGE_TABLES, read_table
 
 # Last load day of the exported history; the default reporting date of every report.
 REPORTING_DATE = "2024-12-31"
+# Moment the freshness check is taken by default: noon UTC on the day after it.
+FRESHNESS_CHECK_TIME = "2025-01-01T12:00:00Z"
 GEOGRAPHY = ("cities", "states", "countries", "neighborhoods")
 CUSTOMER_SOURCES = ("users", "shop_orders", "subscriptions", "addresses", *GEOGRAPHY)
 
@@ -155,3 +159,164 @@ def recent_revenue(spark, root, as_of=REPORTING_DATE, days=5):
 def marketing_kpis(spark, root, as_of=REPORTING_DATE, days=5, price=marts.DEFAULT_PRICE):
     return analyst.marketing_kpis(ods_marketing_spend(spark, root),
                                   dim_subscription(spark, root), as_of, days, price)
+
+
+# ---- customer analytics -----------------------------------------------------------
+
+def revenue_monthly_by_city(spark, root):
+    return customers.revenue_monthly_by_city(fact_order_current(spark, root),
+                                             dim_customer_current(spark, root))
+
+
+def customer_lifetime_value(spark, root):
+    return customers.customer_lifetime_value(fact_order_current(spark, root))
+
+
+def order_count_distribution(spark, root):
+    return customers.order_count_distribution(_t(spark, root, "users"), _t(spark, root, "shop_orders"))
+
+
+def repeat_purchase_rate_monthly(spark, root):
+    return customers.repeat_purchase_rate_monthly(fact_order_current(spark, root))
+
+
+def top_customers_by_revenue(spark, root, k=20):
+    return customers.top_customers_by_revenue(fact_order_current(spark, root), k)
+
+
+def rfm_scores(spark, root, as_of=REPORTING_DATE):
+    return customers.rfm_scores(fact_order_current(spark, root), as_of)
+
+
+def reorder_interval_distribution(spark, root):
+    return customers.reorder_interval_distribution(fact_order_current(spark, root))
+
+
+def customers_by_city(spark, root):
+    return customers.customers_by_city(dim_customer_current(spark, root))
+
+
+def customer_household_clusters(spark, root):
+    return customers.customer_household_clusters(_t(spark, root, "shop_orders"),
+                                                 _t(spark, root, "addresses"))
+
+
+# ---- subscription analytics -------------------------------------------------------
+
+def subscription_cohort_retention(spark, root, as_of=REPORTING_DATE):
+    return subscriptions.subscription_cohort_retention(dim_subscription(spark, root), as_of)
+
+
+def monthly_churn_rate(spark, root, as_of=REPORTING_DATE):
+    return subscriptions.monthly_churn_rate(dim_subscription(spark, root), as_of)
+
+
+def subscription_survival_curve(spark, root, as_of=REPORTING_DATE):
+    return subscriptions.subscription_survival_curve(dim_subscription(spark, root), as_of)
+
+
+def subscription_events_monthly(spark, root):
+    return subscriptions.subscription_events_monthly(_t(spark, root, "subscriptions"))
+
+
+def subscribed_product_demand(spark, root):
+    return subscriptions.subscribed_product_demand(_t(spark, root, "subscriptions"))
+
+
+def upcoming_orders_by_day(spark, root, as_of=REPORTING_DATE):
+    return subscriptions.upcoming_orders_by_day(_t(spark, root, "subscriptions"), as_of)
+
+
+# ---- operations and marketing -----------------------------------------------------
+
+def carrier_delivery_performance(spark, root):
+    return operations.carrier_delivery_performance(_t(spark, root, "shipments"))
+
+
+def discount_usage_monthly(spark, root):
+    return operations.discount_usage_monthly(fact_order_current(spark, root))
+
+
+def order_status_transitions(spark, root):
+    return operations.order_status_transitions(_t(spark, root, "shop_orders"))
+
+
+def shipment_status_daily(spark, root, as_of=REPORTING_DATE):
+    return operations.shipment_status_daily(_t(spark, root, "shipments"), as_of)
+
+
+def channel_spend_weekly(spark, root):
+    return operations.channel_spend_weekly(marketing_spend_current(spark, root))
+
+
+def spend_restatements(spark, root):
+    return operations.spend_restatements(ods.spend_cells(_t(spark, root, "marketing_spend")))
+
+
+# ---- integrity reports and data-quality checks ------------------------------------
+
+def invalid_shipment_datetimes(spark, root):
+    return integrity.invalid_shipment_datetimes(_t(spark, root, "shipments"))
+
+
+def orphan_shipments(spark, root):
+    return integrity.orphan_shipments(_t(spark, root, "shipments"), _t(spark, root, "shop_orders"))
+
+
+def orders_without_shipment(spark, root):
+    return integrity.orders_without_shipment(fact_order_current(spark, root),
+                                             _t(spark, root, "shipments"))
+
+
+def address_geo_integrity(spark, root):
+    return integrity.address_geo_integrity(_t(spark, root, "addresses"),
+                                           _t(spark, root, "neighborhoods"), _t(spark, root, "cities"))
+
+
+def cross_user_delivery_orders(spark, root):
+    return integrity.cross_user_delivery_orders(_t(spark, root, "shop_orders"),
+                                                _t(spark, root, "addresses"))
+
+
+def check_unique_keys(spark, root):
+    return (checks.check_unique(dim_customer(spark, root), "dim_customer", "customer_id")
+            .unionByName(checks.check_unique(dim_subscription(spark, root), "dim_subscription",
+                                             "subscription_id"))
+            .unionByName(checks.check_unique(fact_order(spark, root), "fact_order", "order_id")))
+
+
+def check_not_null_keys(spark, root):
+    fact = fact_order(spark, root)
+    return (checks.count_nulls(dim_customer(spark, root), "dim_customer", "customer_id")
+            .unionByName(checks.count_nulls(dim_subscription(spark, root), "dim_subscription",
+                                            "subscription_id"))
+            .unionByName(checks.count_nulls(fact, "fact_order", "order_id"))
+            .unionByName(checks.count_nulls(fact, "fact_order", "customer_id")))
+
+
+def check_order_customer_relationship(spark, root):
+    return checks.order_customer_violations(fact_order(spark, root), dim_customer(spark, root))
+
+
+def check_source_freshness(spark, root, now=FRESHNESS_CHECK_TIME):
+    return checks.source_freshness({n: _t(spark, root, n) for n in STAGE_TABLES}, now)
+
+
+def exact_duplicate_rows_report(spark, root):
+    return checks.duplicate_rows({n: _t(spark, root, n) for n in STAGE_TABLES})
+
+
+def late_arriving_rows_report(spark, root):
+    return checks.export_lag({n: _t(spark, root, n) for n in ("users", "subscriptions", "shop_orders")})
+
+
+def quarantine_malformed_documents(spark, root, target=None):
+    """Write the malformed document rows to a quarantine table and return that table.
+
+    ``target`` defaults to a new folder under the shared checkpoint directory. Valid
+    rows continue through :func:`tidewater.quality.integrity.split_malformed`.
+    """
+    tables = {t: _t(spark, root, t) for t in integrity.DOCUMENT_COLUMNS}
+    target = target or fresh_dir(spark, "quarantine")
+    integrity.quarantine_report(tables).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
