@@ -320,3 +320,15 @@ def quarantine_malformed_documents(spark, root, target=None):
     target = target or fresh_dir(spark, "quarantine")
     integrity.quarantine_report(tables).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+# ---- end-to-end refresh -----------------------------------------------------------
+
+def refresh_warehouse(spark, root, as_of=REPORTING_DATE, price=marts.DEFAULT_PRICE, target=None):
+    """Build every layer from the stage tables below ``root`` into ``target``.
+
+    ``target`` defaults to a new folder under the shared checkpoint directory. Returns
+    the KPI row, published as the view ``mart_kpis_latest``.
+    """
+    from tidewater.plans.warehouse import refresh_warehouse as run
+    return run(spark, root, target or fresh_dir(spark, "warehouse"), as_of, price)
