@@ -16,18 +16,19 @@ _PACKAGE = Path(__file__).resolve().parent
 _WITH = re.compile(r"^--\s*with:\s*(.+)$")
 
 
-@lru_cache(maxsize=1)
-def _files() -> dict[str, Path]:
+@lru_cache(maxsize=8)
+def _files(extra: tuple[str, ...] = ()) -> dict[str, Path]:
     found: dict[str, Path] = {}
-    for path in sorted(_PACKAGE.rglob("*.sql")):
-        if path.stem in found:
-            raise ValueError(f"two SQL files named {path.stem}")
-        found[path.stem] = path
+    for folder in (_PACKAGE, *map(Path, extra)):
+        for path in sorted(folder.rglob("*.sql")):
+            if path.stem in found:
+                raise ValueError(f"two SQL files named {path.stem}")
+            found[path.stem] = path
     return found
 
 
-def _parse(name: str) -> tuple[list[str], str]:
-    text = _files()[name].read_text(encoding="utf-8")
+def _parse(name: str, extra: tuple[str, ...] = ()) -> tuple[list[str], str]:
+    text = _files(extra)[name].read_text(encoding="utf-8")
     uses: list[str] = []
     body: list[str] = []
     for line in text.splitlines():
@@ -39,12 +40,17 @@ def _parse(name: str) -> tuple[list[str], str]:
     return uses, "\n".join(body).strip().rstrip(";")
 
 
-def names() -> list[str]:
-    return sorted(_files())
+def names(extra: tuple[str, ...] = ()) -> list[str]:
+    """Names of all statements, including those in the ``extra`` folders."""
+    return sorted(_files(tuple(extra)))
 
 
-def statement(name: str) -> str:
-    """The complete statement for ``name`` with every named fragment in front."""
+def statement(name: str, extra: tuple[str, ...] = ()) -> str:
+    """The complete statement for ``name`` with every named fragment in front.
+
+    ``extra`` names further folders of SQL files, searched after the package's own.
+    """
+    extra = tuple(extra)
     order: list[str] = []
 
     def visit(n: str, path: tuple[str, ...]) -> None:
@@ -52,16 +58,16 @@ def statement(name: str) -> str:
             raise ValueError(f"SQL fragments refer to each other: {' -> '.join(path + (n,))}")
         if n in order:
             return
-        for dep in _parse(n)[0]:
+        for dep in _parse(n, extra)[0]:
             visit(dep, path + (n,))
         order.append(n)
 
     visit(name, ())
     fragments = order[:-1]
-    body = _parse(name)[1]
+    body = _parse(name, extra)[1]
     if not fragments:
         return body
-    ctes = ",\n".join(f"{n} AS (\n{_parse(n)[1]}\n)" for n in fragments)
+    ctes = ",\n".join(f"{n} AS (\n{_parse(n, extra)[1]}\n)" for n in fragments)
     recursive = re.match(r"(?is)^with\s+recursive\s", body)
     if recursive:
         return f"WITH RECURSIVE {ctes},\n{body[recursive.end():].lstrip()}"

@@ -81,7 +81,8 @@ def merge_upsert(target: DataFrame | None, batch: DataFrame, key: str,
     """
     cols = batch.columns
     order = list(order) if order else [F.col(DAY)]
-    ranked = batch.groupBy(key).agg(F.max(F.struct(*order, *[F.col(c) for c in cols])).alias("_m"))
+    ranking = [o.alias(f"_order{i}") for i, o in enumerate(order)]
+    ranked = batch.groupBy(key).agg(F.max(F.struct(*ranking, *[F.col(c) for c in cols])).alias("_m"))
     newest = ranked.select(*[F.col(f"_m.{c}").alias(c) for c in cols])
     if target is None:
         return newest
