@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.models import dimensions, facts, marts, ods
 from tidewater.quality import checks, integrity
-from tidewater.reports import analyst, customers, operations, subscriptions
+from tidewater.reports import analyst, approximate, customers, operations, subscriptions
 from tidewater.session import fresh_dir
 from tidewater.tables import STAGE_TABLES, read_table
 
@@ -332,3 +332,44 @@ def refresh_warehouse(spark, root, as_of=REPORTING_DATE, price=marts.DEFAULT_PRI
     """
     from tidewater.plans.warehouse import refresh_warehouse as run
     return run(spark, root, target or fresh_dir(spark, "warehouse"), as_of, price)
+
+
+# ---- approximate statistics -------------------------------------------------------
+
+def approx_distinct_customers_daily(spark, root):
+    return approximate.approx_distinct_customers_daily(_t(spark, root, "shop_orders"))
+
+
+def approx_delivery_time_quantiles(spark, root):
+    return approximate.approx_delivery_time_quantiles(_t(spark, root, "shipments"))
+
+
+def approx_heavy_customers(spark, root):
+    return approximate.approx_heavy_customers(_t(spark, root, "shipments"))
+
+
+# ---- models -----------------------------------------------------------------------
+
+# Cutoff of the churn-risk scoring; the next 90 days of exports are held out.
+CHURN_CUTOFF = "2024-06-30"
+
+
+def churn_risk_scores(spark, root, cutoff=CHURN_CUTOFF):
+    from tidewater.learn.churn import churn_risk_scores as score
+    return score(_t(spark, root, "subscriptions"), _t(spark, root, "shop_orders"), cutoff)
+
+
+def spend_signup_regression(spark, root):
+    from tidewater.learn.regression import spend_signup_regression as fit
+    return fit(marketing_spend_current(spark, root), dim_subscription(spark, root))
+
+
+def daily_revenue_forecast(spark, root, as_of=REPORTING_DATE):
+    from tidewater.learn.forecast import daily_revenue_forecast as forecast
+    return forecast(_t(spark, root, "shop_orders"), _t(spark, root, "subscriptions"), as_of)
+
+
+def customer_segments_clustering(spark, root, as_of=REPORTING_DATE):
+    from tidewater.learn.segments import customer_segments
+    return customer_segments(_t(spark, root, "users"), _t(spark, root, "shop_orders"),
+                             _t(spark, root, "subscriptions"), as_of)
