@@ -75,8 +75,9 @@ def mart_kpis_latest(dim: DataFrame, subs_daily: DataFrame, acquisition: DataFra
     """
     active = dim.filter(F.col("status") == F.lit("active")).agg(F.count(F.lit(1))).scalar()
     recent = acquisition.filter(F.col("date") >= days_before(as_of, 30))
-    spend_30d = recent.agg(money_sum("daily_marketing_spend_try")).scalar()
-    new_30d = recent.agg(F.sum("daily_new_subscribers")).scalar()
+    trailing = recent.agg(F.struct(money_sum("daily_marketing_spend_try").alias("spend"),
+                                   F.sum("daily_new_subscribers").alias("new"))).scalar()
+    spend_30d, new_30d = trailing["spend"], trailing["new"]
     latest = subs_daily.orderBy(F.col("date").desc()).limit(1)
     cac = F.try_divide(spend_30d, new_30d.cast("double"))
     return latest.select(

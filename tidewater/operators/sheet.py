@@ -22,24 +22,27 @@ def header_day(name: str) -> dt.date:
         raise ValueError(f"spend sheet column {name!r} is not a yyyy_MM_dd day") from exc
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unpivot_days(sheet: DataFrame, ids: tuple[str, ...] = ID_COLUMNS) -> DataFrame:
     """One row per sheet row and non-NULL day cell: ids, ``day`` DATE, ``cell`` text.
 
-    Headers are parsed once from the schema. Each row's cells are zipped with the
-    constant array of their days, NULL cells are dropped inside the array and the rest
-    exploded. That is one generator over one array, linear in the number of columns;
-    it runs about fifteen times faster than ``DataFrame.unpivot`` on a two-year sheet,
-    whose generated code grows with every column. Cells are cast to text, so a numeric
-    day column keeps its values.
+    Headers are parsed once from the schema. Each row becomes an array of
+    ``(day, cell)`` structs, NULL cells are dropped inside the array and the rest are
+    expanded with ``inline``: one generator, linear in the number of columns. The
+    expression is handed to Spark as one SQL string, because building it column by
+    column from Python costs a round trip per column (seconds for a two-year sheet).
+    Cells are cast to text, so a numeric day column keeps its values.
     """
     present_ids = [i for i in ids if i in sheet.columns]
     day_cols = [c for c in sheet.columns if c not in ids]
-    days = F.array(*[F.lit(header_day(c)) for c in day_cols]).cast("array<date>")
-    cells = F.array(*[F.col(f"`{c}`").cast("string") for c in day_cols]).cast("array<string>")
-    zipped = F.arrays_zip(days.alias("day"), cells.alias("cell"))
-    present = F.filter(zipped, lambda x: x["cell"].isNotNull())
-    return (sheet.select(*present_ids, F.explode(present).alias("_c"))
-            .select(*present_ids, F.col("_c.day").alias("day"), F.col("_c.cell").alias("cell")))
+    cells = ", ".join(f"named_struct('day', DATE'{header_day(c).isoformat()}', "
+                      f"'cell', CAST({_quoted(c)} AS STRING))" for c in day_cols)
+    array = f"array({cells})" if day_cols else "CAST(array() AS ARRAY<STRUCT<day: DATE, cell: STRING>>)"
+    return sheet.selectExpr(*[_quoted(i) for i in present_ids],
+                            f"inline(filter({array}, x -> x.cell IS NOT NULL))")
 
 
 def cell_amount(cell: str = "cell"):

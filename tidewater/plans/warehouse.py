@@ -9,6 +9,9 @@ marts once per channel and day, from the newest sheet load.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,10 +36,25 @@ ODS_TABLES = {
 }
 
 
+# Independent table writes submitted to Spark at the same time within one layer.
+PARALLEL_WRITES = 6
+
+
 class SourceLoadError(RuntimeError):
     """A stage table could not be read; no model or mart is written."""
 
 
+def run_together(steps: dict[str, Callable[[], object]], workers: int = PARALLEL_WRITES) -> dict:
+    """Run independent write steps as concurrent Spark jobs; re-raise the first failure.
+
+    Small tables and single-day loads use few tasks each, so one layer's writes
+    submitted together keep the cluster busy instead of running one after another.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {name: pool.submit(step) for name, step in steps.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def load_sources(spark: SparkSession, stage_root: str) -> dict[str, DataFrame]:
     """Every stage table, or :class:`SourceLoadError` naming those that fail to load."""
     tables, failed = {}, []
@@ -57,12 +75,11 @@ def load_sources(spark: SparkSession, stage_root: str) -> dict[str, DataFrame]:
 def refresh_ods(spark: SparkSession, stage_root: str, ods_root: str,
                 through: str | None = None, names=tuple(ODS_TABLES)) -> dict[str, list]:
     """Incrementally load the day-partitioned ODS tables; returns days written per table."""
-    written = {}
-    for name in names:
+    def step(name):
         source, fn = ODS_TABLES[name]
-        written[name] = refresh_incremental(read_table(spark, stage_root, source), fn,
-                                            f"{ods_root.rstrip('/')}/{name}", through)
-    return written
+        return lambda: refresh_incremental(read_table(spark, stage_root, source), fn,
+                                           f"{ods_root.rstrip('/')}/{name}", through)
+    return run_together({name: step(name) for name in names})
 
 
 def refresh_dim_subscription(subscriptions: DataFrame, target: str) -> DataFrame:
@@ -87,22 +104,38 @@ def refresh_warehouse(spark: SparkSession, stage_root: str, warehouse_root: str,
     """Refresh every layer below ``warehouse_root`` and return the published KPI row."""
     root = warehouse_root.rstrip("/")
     src = load_sources(spark, stage_root)
-
-    refresh_ods(spark, stage_root, f"{root}/ods")
-    full_refresh(ods.ods_marketing_spend(src["marketing_spend"]), f"{root}/ods/ods_marketing_spend")
-
-    full_refresh(dimensions.dim_customer_current(
-        src["users"], src["shop_orders"], src["subscriptions"], src["addresses"],
-        src["cities"], src["states"], src["countries"], src["neighborhoods"]), f"{root}/dim/dim_customer")
-    dim_sub = refresh_dim_subscription(src["subscriptions"], f"{root}/dim/dim_subscription")
-    refresh_incremental(src["shop_orders"], facts.fact_order, f"{root}/fact/fact_order")
-    refresh_incremental(src["shipments"], facts.fact_shipment, f"{root}/fact/fact_shipment")
-    full_refresh(facts.fact_marketing_spend(src["marketing_spend"]), f"{root}/fact/fact_marketing_spend")
-    full_refresh(facts.marketing_spend_current(src["marketing_spend"]), f"{root}/fact/marketing_spend_current")
-
+    customer_inputs = [src[n] for n in ("users", "shop_orders", "subscriptions", "addresses",
+                                        "cities", "states", "countries", "neighborhoods")]
+    spend_current = facts.marketing_spend_current(src["marketing_spend"])
+
+    # Stage tables to ODS, dimensions and facts: all independent of each other.
+    built = run_together({
+        "ods": lambda: refresh_ods(spark, stage_root, f"{root}/ods"),
+        "ods_marketing_spend": lambda: full_refresh(ods.ods_marketing_spend(src["marketing_spend"]),
+                                                    f"{root}/ods/ods_marketing_spend"),
+        "dim_customer": lambda: full_refresh(dimensions.dim_customer_current(*customer_inputs),
+                                             f"{root}/dim/dim_customer"),
+        "dim_subscription": lambda: refresh_dim_subscription(src["subscriptions"],
+                                                             f"{root}/dim/dim_subscription"),
+        "fact_order": lambda: refresh_incremental(src["shop_orders"], facts.fact_order,
+                                                  f"{root}/fact/fact_order"),
+        "fact_shipment": lambda: refresh_incremental(src["shipments"], facts.fact_shipment,
+                                                     f"{root}/fact/fact_shipment"),
+        "fact_marketing_spend": lambda: full_refresh(facts.fact_marketing_spend(src["marketing_spend"]),
+                                                     f"{root}/fact/fact_marketing_spend"),
+        "marketing_spend_current": lambda: full_refresh(spend_current,
+                                                        f"{root}/fact/marketing_spend_current"),
+    })
+    dim_sub = built["dim_subscription"]
+
+    # Marts, from the stored dimension and facts.
     fact_order = spark.read.parquet(f"{root}/fact/fact_order")
-    full_refresh(marts.mart_revenue_daily(fact_order), f"{root}/mart/mart_revenue_daily")
-    full_refresh(marts.mart_subscriptions_daily(dim_sub, as_of), f"{root}/mart/mart_subscriptions_daily")
+    run_together({
+        "mart_revenue_daily": lambda: full_refresh(marts.mart_revenue_daily(fact_order),
+                                                   f"{root}/mart/mart_revenue_daily"),
+        "mart_subscriptions_daily": lambda: full_refresh(marts.mart_subscriptions_daily(dim_sub, as_of),
+                                                         f"{root}/mart/mart_subscriptions_daily"),
+    })
     subs_daily = spark.read.parquet(f"{root}/mart/mart_subscriptions_daily")
     spend = spark.read.parquet(f"{root}/fact/marketing_spend_current")
     full_refresh(marts.mart_acquisition_efficiency(spend, subs_daily),
