@@ -33,12 +33,13 @@ def features_as_of(subscriptions: DataFrame, orders: DataFrame, cutoff: str) ->
     versions = distinct_versions(known).groupBy("_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.count_if(F.coalesce(F.col("isSkip"), F.lit(False))).alias("skip_versions"))
-    current = latest_version(known).filter(F.col("isActive") == F.lit(True))
-    per_customer_subs = latest_version(known).groupBy("_user").agg(
+    newest = latest_version(known, columns=["_user", "isActive", "isSkip", "startDate", "totalQuantity"])
+    current = newest.filter(F.col("isActive") == F.lit(True))
+    per_customer_subs = newest.groupBy("_user").agg(
         F.count(F.lit(1)).alias("customer_subscriptions"))
     recent = orders.filter((F.col("ingest_date") <= day)
                            & (F.col("ingest_date") > F.date_sub(day, HORIZON_DAYS)))
-    order_stats = (latest_version(recent).groupBy("_user").agg(
+    order_stats = (latest_version(recent, columns=["_user", "status"]).groupBy("_user").agg(
         F.count(F.lit(1)).alias("customer_orders_90d"),
         F.count_if(F.col("status") == F.lit("cancelled")).alias("customer_cancelled_orders")))
     start = utc_date_from_text("startDate")

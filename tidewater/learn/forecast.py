@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import utc_date_from_text
 from tidewater.functions.money import CENTS
-from tidewater.models.facts import fact_order
+from tidewater.models.facts import ORDER_FACT_COLUMNS, fact_order
 from tidewater.operators.versions import latest_version
 from tidewater.reports.subscriptions import is_active_status
 
@@ -28,7 +28,8 @@ def daily_revenue_forecast(orders: DataFrame, subscriptions: DataFrame, as_of: s
                            renewal_days: int = RENEWAL_DAYS) -> DataFrame:
     """Per day after ``as_of`` for ``horizon`` days: expected renewals and revenue."""
     day0 = F.lit(as_of).cast("date")
-    current_orders = latest_version(orders.filter(F.col("ingest_date") <= day0))
+    current_orders = latest_version(orders.filter(F.col("ingest_date") <= day0),
+                                    columns=[*ORDER_FACT_COLUMNS, "oneTimePurchase"])
     facts = fact_order(current_orders).join(
         current_orders.select(F.col("_id").alias("order_id"), "oneTimePurchase"), "order_id")
     recent = facts.filter((F.col("order_date") > F.date_sub(day0, lookback))
@@ -41,7 +42,8 @@ def daily_revenue_forecast(orders: DataFrame, subscriptions: DataFrame, as_of: s
                 .agg((F.coalesce(F.sum(F.col("net_revenue").cast(CENTS)), F.lit(0)).cast("double")
                       / F.lit(lookback / 7.0)).alias("one_time_revenue_try")))
 
-    active = latest_version(subscriptions.filter(F.col("ingest_date") <= day0)).filter(
+    active = latest_version(subscriptions.filter(F.col("ingest_date") <= day0),
+                            columns=["isActive", "isSkip", "nextOrderDate"]).filter(
         is_active_status() & F.col("nextOrderDate").isNotNull())
     next_day = utc_date_from_text("nextOrderDate")
     # Renewal k of a subscription falls on next_day + k * renewal_days; only those inside

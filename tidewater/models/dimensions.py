@@ -34,7 +34,8 @@ def dim_subscription(subscriptions: DataFrame) -> DataFrame:
     Equals merging every load day's batch by id in load order, which
     :func:`tidewater.sources.sinks.merge_upsert` does incrementally.
     """
-    return subscription_rows(latest_version(subscriptions))
+    return subscription_rows(latest_version(
+        subscriptions, columns=["_user", "isActive", "isSkip", "startDate"]))
 
 
 def _latest_address(addresses: DataFrame) -> DataFrame:
@@ -74,19 +75,19 @@ def _customer_dimension(users: DataFrame, orders: DataFrame, subscriptions: Data
     def names(df: DataFrame, key: str, name: str) -> DataFrame:
         return df.select(F.col("_id").alias(key), F.col("name").alias(name))
 
+    # Joins on the customer key come first and share one partitioning; the geography
+    # lookups follow, the small ones broadcast once adaptive execution sees their size.
     joined = (users.select(F.col("_id").alias("customer_id"),
                            utc_date_from_text("createdAt").alias("created_at_date"))
               .join(addr, F.col("customer_id") == F.col("_auser"), "left")
+              .join(_order_span(orders), F.col("customer_id") == F.col("_cust"), "left")
+              .join(_subscriber_flag(subscriptions), F.col("customer_id") == F.col("_subuser"), "left")
               .join(names(cities, "_cid", "city_name"), F.col("_acity") == F.col("_cid"), "left")
               .join(names(states, "_sid", "state_name"), F.col("_astate") == F.col("_sid"), "left")
               .join(names(countries, "_kid", "country_name"),
                     F.col("_acountry") == F.col("_kid"), "left")
               .join(names(neighborhoods, "_nid", "neighborhood_name"),
-                    F.col("_anbhd") == F.col("_nid"), "left")
-              .join(_order_span(orders),
-                    F.col("customer_id") == F.col("_cust"), "left")
-              .join(_subscriber_flag(subscriptions),
-                    F.col("customer_id") == F.col("_subuser"), "left"))
+                    F.col("_anbhd") == F.col("_nid"), "left"))
     return joined.select(
         "customer_id", "created_at_date", "city_name", "state_name", "country_name",
         "neighborhood_name", utc_date("_first").alias("first_order_date"),
@@ -117,6 +118,8 @@ def dim_customer_current(users: DataFrame, orders: DataFrame, subscriptions: Dat
     orders of the user.
     """
     return _customer_dimension(
-        latest_version(users), latest_version(orders), latest_version(subscriptions),
-        latest_version(addresses), latest_version(cities), latest_version(states),
-        latest_version(countries), latest_version(neighborhoods))
+        latest_version(users, columns=["createdAt"]),
+        latest_version(orders, columns=["_user", "createdAt"]),
+        latest_version(subscriptions, columns=["_user", "isActive"]),
+        latest_version(addresses, columns=["_user", "_city", "_state", "_country", "_neighborhood"]),
+        *[latest_version(g, columns=["name"]) for g in (cities, states, countries, neighborhoods)])

@@ -15,6 +15,8 @@ REVENUE_STATUS = "paid"
 # Statuses of an order that was paid for (still paid, or paid and delivered).
 PAID_STATUSES = ("paid", "DELIVERED")
 DELIVERED_STATUS = "DELIVERED"
+# Order export columns the order fact reads.
+ORDER_FACT_COLUMNS = ("_user", "createdAt", "status", "price")
 
 
 def order_amounts(price: Column | str) -> dict[str, Column]:
@@ -52,7 +54,7 @@ def fact_order(orders: DataFrame) -> DataFrame:
 
 def fact_order_current(orders: DataFrame) -> DataFrame:
     """The order fact computed from each order's latest export only (key order_id)."""
-    return fact_order(latest_version(orders))
+    return fact_order(latest_version(orders, columns=ORDER_FACT_COLUMNS))
 
 
 def paid_orders(fact: DataFrame) -> DataFrame:
@@ -81,7 +83,7 @@ def fact_shipment(shipments: DataFrame) -> DataFrame:
 
 
 def fact_shipment_current(shipments: DataFrame) -> DataFrame:
-    return fact_shipment(latest_version(shipments))
+    return fact_shipment(latest_version(shipments, columns=["_order", "details", "label"]))
 
 
 def fact_marketing_spend(sheet: DataFrame) -> DataFrame:

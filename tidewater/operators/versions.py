@@ -12,14 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_version(df: DataFrame, key: str = "_id", order: str = "ingest_date") -> DataFrame:
+def latest_version(df: DataFrame, key: str = "_id", order: str = "ingest_date",
+                   columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` value.
 
     Implemented as ``max(struct(order, *rest))`` per key, a hash aggregate that Spark
     combines map-side before the shuffle, so repeated versions and copies shrink before
     they move. Ties on ``order`` are identical rows by contract; the struct ordering
-    still makes the choice deterministic.
+    still makes the choice deterministic. Every column in the struct crosses the
+    shuffle and Catalyst cannot prune fields out of a ``max``, so pass ``columns`` to
+    keep only what the caller reads (large document columns in particular).
     """
+    if columns is not None:
+        df = df.select(key, order, *[c for c in columns if c not in (key, order)])
     rest = [c for c in df.columns if c not in (key, order)]
     packed = F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_v")
     return (df.groupBy(key).agg(packed)
@@ -39,11 +44,16 @@ def latest_row_per_group(df: DataFrame, keys: Sequence[str],
 
 
 def distinct_versions(df: DataFrame, key: str = "_id", order: str = "ingest_date") -> DataFrame:
-    """One row per (key, order): repeated copies of a version removed."""
+    """One row per (key, order): repeated copies of a version removed.
+
+    Copies are collapsed map-side before the shuffle, so even a record whose copies
+    make up a large share of the table reaches a following per-key window as at most
+    one row per load day.
+    """
     return df.dropDuplicates([key, order])
 
 
-def latest_as_of(df: DataFrame, cutoff: str, key: str = "_id",
-                 order: str = "ingest_date") -> DataFrame:
+def latest_as_of(df: DataFrame, cutoff: str, key: str = "_id", order: str = "ingest_date",
+                 columns: Sequence[str] | None = None) -> DataFrame:
     """Latest version per key among rows loaded on or before ``cutoff``."""
-    return latest_version(df.filter(F.col(order) <= F.lit(cutoff).cast("date")), key, order)
+    return latest_version(df.filter(F.col(order) <= F.lit(cutoff).cast("date")), key, order, columns)

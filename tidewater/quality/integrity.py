@@ -47,9 +47,9 @@ def orders_without_shipment(fact_current: DataFrame, shipments: DataFrame) -> Da
 
 def address_geo_integrity(addresses: DataFrame, neighborhoods: DataFrame, cities: DataFrame) -> DataFrame:
     """(address_id, user_id, problem) for missing, unknown or inconsistent geography."""
-    addr = latest_version(addresses)
-    nbhd = latest_version(neighborhoods).select(F.col("_id").alias("_nid"), F.col("_city").alias("_ncity"))
-    city = latest_version(cities).select(F.col("_id").alias("_cid"), F.col("_state").alias("_cstate"),
+    addr = latest_version(addresses, columns=["_user", "_neighborhood", "_city", "_state", "_country"])
+    nbhd = latest_version(neighborhoods, columns=["_city"]).select(F.col("_id").alias("_nid"), F.col("_city").alias("_ncity"))
+    city = latest_version(cities, columns=["_state", "_country"]).select(F.col("_id").alias("_cid"), F.col("_state").alias("_cstate"),
                                          F.col("_country").alias("_ccountry"))
     joined = (addr.join(nbhd, addr["_neighborhood"] == nbhd["_nid"], "left")
               .join(city, addr["_city"] == city["_cid"], "left"))
@@ -67,8 +67,8 @@ def address_geo_integrity(addresses: DataFrame, neighborhoods: DataFrame, cities
 
 def cross_user_delivery_orders(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     """Orders (latest state) delivered to an address whose latest owner is another user."""
-    current = latest_version(orders).filter(F.col("_deliveryAddress").isNotNull())
-    owners = latest_version(addresses).select(F.col("_id").alias("address_id"),
+    current = latest_version(orders, columns=["_user", "_deliveryAddress"]).filter(F.col("_deliveryAddress").isNotNull())
+    owners = latest_version(addresses, columns=["_user"]).select(F.col("_id").alias("address_id"),
                                               F.col("_user").alias("address_user_id"))
     return (current.join(owners, current["_deliveryAddress"] == owners["address_id"])
             .filter(F.col("_user").isNotNull() & F.col("address_user_id").isNotNull()

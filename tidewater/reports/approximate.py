@@ -29,7 +29,7 @@ def approx_distinct_customers_daily(orders: DataFrame, rsd: float = DISTINCT_RSD
 def approx_delivery_time_quantiles(shipments: DataFrame,
                                    accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate p50, p90 and p99 collect-to-delivery hours per carrier."""
-    timed = delivery_minutes(shipment_fields(latest_version(shipments))).filter(
+    timed = delivery_minutes(shipment_fields(latest_version(shipments, columns=["details", "label"]))).filter(
         F.col("minutes").isNotNull())
     q = F.percentile_approx(F.col("minutes") / 60.0, list(QUANTILES), accuracy)
     return (timed.groupBy(F.col("provider_name").alias("carrier"))

@@ -135,7 +135,7 @@ def household_links(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     used = (orders.filter(F.col("_user").isNotNull())
             .select("_user", F.explode(F.array("_deliveryAddress", "_invoiceAddress")).alias("_addr"))
             .filter(F.col("_addr").isNotNull()).distinct())
-    owners = latest_version(addresses).select(F.col("_id").alias("_addr"), F.col("_user").alias("_owner"))
+    owners = latest_version(addresses, columns=["_user"]).select(F.col("_id").alias("_addr"), F.col("_user").alias("_owner"))
     return (used.join(owners, "_addr")
             .filter(F.col("_owner").isNotNull() & (F.col("_owner") != F.col("_user")))
             .select(F.col("_user").alias("src"), F.col("_owner").alias("dst")).distinct())

@@ -27,7 +27,7 @@ def carrier_delivery_performance(shipments: DataFrame) -> DataFrame:
 
     Means are taken over whole minutes, so they do not depend on summation order.
     """
-    timed = delivery_minutes(shipment_fields(latest_version(shipments)))
+    timed = delivery_minutes(shipment_fields(latest_version(shipments, columns=["details", "label"])))
     return (timed.groupBy(F.col("provider_name").alias("carrier"))
             .agg(F.count(F.lit(1)).alias("shipments"),
                  F.count("delivery_datetime").alias("delivered"),

@@ -118,7 +118,8 @@ PRODUCTS_SCHEMA = "array<struct<_product: string, quantity: string>>"
 
 def subscribed_product_demand(subscriptions: DataFrame) -> DataFrame:
     """Per product: active subscriptions listing it and units committed."""
-    current = latest_version(subscriptions).filter(is_active_status())
+    current = latest_version(subscriptions, columns=["isActive", "isSkip", "products"]).filter(
+        is_active_status())
     items = current.select("_id", F.explode(F.from_json(
         repair_document("products", datetimes=False), PRODUCTS_SCHEMA)).alias("_p"))
     return (items.groupBy(F.col("_p._product").alias("product_id"))
@@ -129,8 +130,8 @@ def subscribed_product_demand(subscriptions: DataFrame) -> DataFrame:
 
 def upcoming_orders_by_day(subscriptions: DataFrame, as_of: str) -> DataFrame:
     """Renewal orders expected per day from active subscriptions' next order dates."""
-    current = latest_version(subscriptions).filter(is_active_status()
-                                                   & F.col("nextOrderDate").isNotNull())
+    current = latest_version(subscriptions, columns=["isActive", "isSkip", "nextOrderDate", "totalQuantity"]
+                             ).filter(is_active_status() & F.col("nextOrderDate").isNotNull())
     upcoming = current.select(utc_date_from_text("nextOrderDate").alias("order_date"),
                               "totalQuantity").filter(F.col("order_date") >= F.lit(as_of).cast("date"))
     return (upcoming.groupBy("order_date")
