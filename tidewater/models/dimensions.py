@@ -102,7 +102,7 @@ def dim_customer(users: DataFrame, orders: DataFrame, subscriptions: DataFrame,
     """Customer dimension over every landed row, snapshots not deduplicated.
 
     Repeated user rows repeat, and several geography versions of one id multiply the
-    customer's row, exactly as the literal model does; ``total_orders`` counts every
+    customer's row, as the published model defines it; ``total_orders`` counts every
     order version. Use :func:`dim_customer_current` for one row per customer.
     """
     return _customer_dimension(users, orders, subscriptions, addresses, cities, states,

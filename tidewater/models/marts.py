@@ -37,8 +37,8 @@ def mart_subscriptions_daily(dim: DataFrame, as_of: str,
     A subscription covers day d when ``start_date <= d`` and (``end_date`` is NULL or
     ``d < end_date``). ``new_subscribers`` counts covering subscriptions starting on d.
     With ``count_cancellations=False`` cancellations are counted among the covering
-    subscriptions, which can never end on a day they cover, so the column is 0 as in
-    the original model; ``True`` counts non-empty intervals ending on d.
+    subscriptions, which can never end on a day they cover, so the column is always 0
+    under the published definition; ``True`` counts non-empty intervals ending on d.
     """
     deltas = coverage_deltas(dim, "start_date", "end_date")
     cov = daily_coverage(subscription_calendar(dim, as_of), deltas, "date")

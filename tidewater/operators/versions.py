@@ -18,7 +18,7 @@ def latest_version(df: DataFrame, key: str = "_id", order: str = "ingest_date",
 
     Implemented as ``max(struct(order, *rest))`` per key, a hash aggregate that Spark
     combines map-side before the shuffle, so repeated versions and copies shrink before
-    they move. Ties on ``order`` are identical rows by contract; the struct ordering
+    they move. Ties on ``order`` are identical rows (the exports guarantee it); the struct ordering
     still makes the choice deterministic. Every column in the struct crosses the
     shuffle and Catalyst cannot prune fields out of a ``max``, so pass ``columns`` to
     keep only what the caller reads (large document columns in particular).
