@@ -77,14 +77,16 @@ def plan_days(spark: SparkSession, source: DataFrame, target: str,
     return sorted({d for d in _source_days(source, through) if mark is None or d > mark} | unfinished)
 
 
-def write_days(source: DataFrame, transform: Transform, target: str, days: list) -> None:
+def write_days(source: DataFrame, transform: Transform, target: str, days: list,
+               cluster_by: tuple[str, ...] = ()) -> None:
     """Transform the source rows of ``days`` and overwrite exactly those partitions."""
     if days:
-        overwrite_partitions(transform(source.filter(F.col(DAY).isin(*days))), target)
+        overwrite_partitions(transform(source.filter(F.col(DAY).isin(*days))), target,
+                             cluster_by=cluster_by)
 
 
 def refresh_incremental(source: DataFrame, transform: Transform, target: str,
-                        through: str | None = None) -> list:
+                        through: str | None = None, cluster_by: tuple[str, ...] = ()) -> list:
     """Load source days newer than the target's finished days (all on a first run).
 
     Returns the days written. Days are planned before the write and marked finished
@@ -94,7 +96,7 @@ def refresh_incremental(source: DataFrame, transform: Transform, target: str,
     days = plan_days(spark, source, target, through)
     run_id = uuid.uuid4().hex
     record(spark, target, days, "planned", run_id)
-    write_days(source, transform, target, days)
+    write_days(source, transform, target, days, cluster_by)
     record(spark, target, days, "done", run_id)
     return days
 

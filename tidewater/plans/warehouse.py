@@ -18,21 +18,22 @@ from pyspark.sql import functions as F
 
 from tidewater.models import dimensions, facts, marts, ods
 from tidewater.plans.incremental import refresh_incremental
-from tidewater.sources.sinks import (full_refresh, merge_upsert, publish_view,
+from tidewater.sources.sinks import (clustered_write, full_refresh, merge_upsert, publish_view,
                                      read_current_version, write_new_version)
 from tidewater.tables import STAGE_TABLES, read_table
 
-# ODS table name -> (stage table, cleansing function), loaded by day partition.
+# ODS table name -> (stage table, cleansing function, clustering columns); each is loaded
+# by day partition and its files are sorted by the clustering columns within each day.
 ODS_TABLES = {
-    "ods_countries": ("countries", ods.ods_countries),
-    "ods_states": ("states", ods.ods_states),
-    "ods_cities": ("cities", ods.ods_cities),
-    "ods_neighborhoods": ("neighborhoods", ods.ods_neighborhoods),
-    "ods_users": ("users", ods.ods_users),
-    "ods_addresses": ("addresses", ods.ods_addresses),
-    "ods_subscriptions": ("subscriptions", ods.ods_subscriptions),
-    "ods_orders": ("shop_orders", ods.ods_orders),
-    "ods_shipments": ("shipments", ods.ods_shipments),
+    "ods_countries": ("countries", ods.ods_countries, ("country_id",)),
+    "ods_states": ("states", ods.ods_states, ("state_id", "country_id")),
+    "ods_cities": ("cities", ods.ods_cities, ("city_id", "state_id", "country_id")),
+    "ods_neighborhoods": ("neighborhoods", ods.ods_neighborhoods, ("neighborhood_id", "city_id")),
+    "ods_users": ("users", ods.ods_users, ("user_id",)),
+    "ods_addresses": ("addresses", ods.ods_addresses, ("address_id", "user_id", "city_id", "state_id")),
+    "ods_subscriptions": ("subscriptions", ods.ods_subscriptions, ("_user", "_id")),
+    "ods_orders": ("shop_orders", ods.ods_orders, ("order_id", "user_id", "status")),
+    "ods_shipments": ("shipments", ods.ods_shipments, ("shipment_id", "order_id", "user_id")),
 }
 
 
@@ -76,9 +77,9 @@ def refresh_ods(spark: SparkSession, stage_root: str, ods_root: str,
                 through: str | None = None, names=tuple(ODS_TABLES)) -> dict[str, list]:
     """Incrementally load the day-partitioned ODS tables; returns days written per table."""
     def step(name):
-        source, fn = ODS_TABLES[name]
+        source, fn, cluster = ODS_TABLES[name]
         return lambda: refresh_incremental(read_table(spark, stage_root, source), fn,
-                                           f"{ods_root.rstrip('/')}/{name}", through)
+                                           f"{ods_root.rstrip('/')}/{name}", through, cluster)
     return run_together({name: step(name) for name in names})
 
 
@@ -113,14 +114,17 @@ def refresh_warehouse(spark: SparkSession, stage_root: str, warehouse_root: str,
         "ods": lambda: refresh_ods(spark, stage_root, f"{root}/ods"),
         "ods_marketing_spend": lambda: full_refresh(ods.ods_marketing_spend(src["marketing_spend"]),
                                                     f"{root}/ods/ods_marketing_spend"),
-        "dim_customer": lambda: full_refresh(dimensions.dim_customer_current(*customer_inputs),
-                                             f"{root}/dim/dim_customer"),
+        "dim_customer": lambda: clustered_write(dimensions.dim_customer_current(*customer_inputs),
+                                                f"{root}/dim/dim_customer",
+                                                ["customer_id", "city_name", "state_name"]),
         "dim_subscription": lambda: refresh_dim_subscription(src["subscriptions"],
                                                              f"{root}/dim/dim_subscription"),
         "fact_order": lambda: refresh_incremental(src["shop_orders"], facts.fact_order,
-                                                  f"{root}/fact/fact_order"),
+                                                  f"{root}/fact/fact_order",
+                                                  cluster_by=("order_date", "order_id", "customer_id")),
         "fact_shipment": lambda: refresh_incremental(src["shipments"], facts.fact_shipment,
-                                                     f"{root}/fact/fact_shipment"),
+                                                     f"{root}/fact/fact_shipment",
+                                                     cluster_by=("shipment_id", "order_id", "latest_status")),
         "fact_marketing_spend": lambda: full_refresh(facts.fact_marketing_spend(src["marketing_spend"]),
                                                      f"{root}/fact/fact_marketing_spend"),
         "marketing_spend_current": lambda: full_refresh(spend_current,

@@ -48,9 +48,16 @@ def balanced_by(df: DataFrame, col: str) -> DataFrame:
     return df.hint("rebalance", col)
 
 
-def overwrite_partitions(df: DataFrame, target: str, col: str = DAY) -> None:
-    """Replace only the ``col`` partitions present in ``df``; create ``target`` if absent."""
-    (balanced_by(df, col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def overwrite_partitions(df: DataFrame, target: str, col: str = DAY,
+                         cluster_by: Sequence[str] = ()) -> None:
+    """Replace only the ``col`` partitions present in ``df``; create ``target`` if absent.
+
+    Rows are sorted within each task by ``col`` and then ``cluster_by``, so each file
+    holds narrow ranges of the clustering keys and Parquet statistics skip row groups
+    on lookups by them; the sort also serves the writer's own grouping by partition.
+    """
+    laid = balanced_by(df, col).sortWithinPartitions(col, *cluster_by)
+    (laid.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(col).parquet(target))
 
 
