@@ -36,3 +36,29 @@ def test_filters_reach_the_scan(spark, small_dir):
     text = plan(df)
     assert "PushedFilters: [IsNotNull(ingest_date), GreaterThanOrEqual(ingest_date" in text
     assert "ReadSchema: struct<_id:string,_user:string,createdAt:string,status:string,price:string" in text
+
+
+def test_incremental_filter_prunes_day_partitions(spark, tmp_path):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from tidewater.sources.sinks import overwrite_partitions
+    rows = [(i, dt.date(2024, 1, 1) + dt.timedelta(i % 10)) for i in range(100)]
+    target = str(tmp_path / "t")
+    overwrite_partitions(spark.createDataFrame(rows, "v int, ingest_date date"), target)
+    newer = spark.read.parquet(target).filter(F.col("ingest_date") > F.lit("2024-01-07").cast("date"))
+    text = plan(newer)
+    assert "PartitionFilters: [isnotnull(ingest_date" in text and "2024-01-07" in text.split("PartitionFilters")[1]
+    assert newer.count() == 30
+
+
+def test_csv_reader_and_stamp(spark, tmp_path):
+    from tidewater.sources.landing import read_csv, stamp_ingest_date
+    path = tmp_path / "users.csv"
+    path.write_text('"_id","createdAt"\n"u1","2024-01-01T00:00:00Z"\n', encoding="utf-8")
+    df = stamp_ingest_date(read_csv(spark, str(path)), "2024-01-02")
+    assert [tuple(r) for r in df.collect()] == [("u1", "2024-01-01T00:00:00Z", dt_date(2024, 1, 2))]
+
+
+def dt_date(y, m, d):
+    import datetime as dt
+    return dt.date(y, m, d)
