@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from tidewater import jobs
 from tidewater.functions.dates import utc_date_from_text
-from tidewater.learn.regression import gram_matrices
+from tidewater.learn.regression import min_norm_solution, qr_factor
 
 
 @pytest.fixture(scope="module")
@@ -82,12 +82,18 @@ def test_regression_matches_least_squares(spark, root):
         assert got[k] == pytest.approx(expected[k], rel=1e-6, abs=1e-9)
 
 
-def test_gram_handles_rank_deficient_design(spark):
-    design = spark.createDataFrame([(1.0, 2.0, 3.0), (2.0, 4.0, 5.0), (3.0, 6.0, 7.0)], "a double, b double, y double")
-    xtx, xty = gram_matrices(design, ["a", "b"], "y")
-    beta = np.linalg.pinv(xtx) @ xty
-    x = np.array([[1, 1, 2], [1, 2, 4], [1, 3, 6]], dtype=float)
-    assert np.allclose(beta, np.linalg.lstsq(x, np.array([3.0, 5.0, 7.0]), rcond=None)[0])
+@pytest.mark.parametrize("partitions", [1, 3])
+def test_qr_solution_handles_rank_deficient_designs(spark, partitions):
+    rng = np.random.default_rng(4)
+    a = rng.normal(size=40)
+    x = np.column_stack([a, 2 * a, rng.normal(size=40), np.zeros(40)])  # collinear and empty columns
+    y = 3 + x @ np.array([1.0, 0.5, -2.0, 0.0]) + rng.normal(scale=0.1, size=40)
+    design = spark.createDataFrame([tuple(map(float, row)) + (float(t),) for row, t in zip(x, y)],
+                                   "a double, b double, c double, d double, y double").repartition(partitions)
+    r, n = qr_factor(design, ["a", "b", "c", "d"], "y")
+    assert n == 40
+    full = np.column_stack([np.ones(40), x])
+    assert np.allclose(min_norm_solution(r, n), np.linalg.lstsq(full, y, rcond=None)[0])
 
 
 def test_forecast_shape_and_backtest(spark, root):
