@@ -196,6 +196,11 @@ def customers_by_city(spark, root):
     return customers.customers_by_city(dim_customer_current(spark, root))
 
 
+def customer_cohort_revenue(spark, root, as_of=REPORTING_DATE):
+    return customers.customer_cohort_revenue(fact_order_current(spark, root),
+                                             dim_customer_current(spark, root), as_of)
+
+
 def customer_household_clusters(spark, root):
     return customers.customer_household_clusters(_t(spark, root, "shop_orders"),
                                                  _t(spark, root, "addresses"))
@@ -237,6 +242,10 @@ def discount_usage_monthly(spark, root):
     return operations.discount_usage_monthly(fact_order_current(spark, root))
 
 
+def order_outcomes_monthly(spark, root):
+    return operations.order_outcomes_monthly(fact_order_current(spark, root))
+
+
 def order_status_transitions(spark, root):
     return operations.order_status_transitions(_t(spark, root, "shop_orders"))
 

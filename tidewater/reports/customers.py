@@ -147,3 +147,37 @@ def customer_household_clusters(orders: DataFrame, addresses: DataFrame) -> Data
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
     return comps.join(sizes, "component").select(
         F.col("node").alias("user_id"), F.col("component").alias("cluster_id"), "cluster_size")
+
+
+def customer_cohort_revenue(fact_current: DataFrame, dim_customer: DataFrame, as_of: str) -> DataFrame:
+    """Cumulative net revenue per customer of each signup-month cohort, month by month.
+
+    Customers with a signup date form cohorts by signup month; for every month offset
+    from 0 up to the reporting month, ``revenue_try`` is the cohort's net revenue from
+    orders dated in that month (orders dated before the signup month count in month 0),
+    ``cumulative_revenue_try`` its running total and ``revenue_per_customer_try`` that
+    total over the cohort size. Orders are summed per customer and month before the
+    join, so no customer's order volume reaches the join.
+    """
+    customers = (dim_customer.filter(F.col("created_at_date").isNotNull())
+                 .select("customer_id", month_start("created_at_date").alias("cohort_month")))
+    sizes = customers.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    monthly = (fact_current.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+               .groupBy("customer_id", month_start("order_date").alias("_month"))
+               .agg(F.sum(F.col("net_revenue").cast(CENTS)).alias("_net")))
+    offset = F.greatest(F.lit(0), F.months_between("_month", "cohort_month").cast("int"))
+    per_offset = (monthly.join(customers, "customer_id")
+                  .groupBy("cohort_month", offset.alias("month_offset"))
+                  .agg(F.sum("_net").alias("_net")))
+    last = F.months_between(month_start(F.lit(as_of).cast("date")), F.col("cohort_month")).cast("int")
+    grid = (sizes.filter(F.col("cohort_month") <= F.lit(as_of).cast("date"))
+            .withColumn("month_offset", F.explode(F.sequence(F.lit(0), last))))
+    running = (Window.partitionBy("cohort_month").orderBy("month_offset")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    revenue = F.coalesce(F.col("_net"), F.lit(0).cast(CENTS))
+    return (grid.join(per_offset, ["cohort_month", "month_offset"], "left")
+            .withColumn("_cum", F.sum(revenue).over(running))
+            .select("cohort_month", F.col("month_offset").cast("int"), "cohort_size",
+                    revenue.cast("double").alias("revenue_try"),
+                    F.col("_cum").cast("double").alias("cumulative_revenue_try"),
+                    (F.col("_cum").cast("double") / F.col("cohort_size")).alias("revenue_per_customer_try")))

@@ -111,3 +111,22 @@ def spend_restatements(cells: DataFrame) -> DataFrame:
                     F.col("_first.spend_amount").alias("first_amount"),
                     F.col("_last.spend_amount").alias("last_amount"),
                     (F.col("_last.spend_amount") - F.col("_first.spend_amount")).alias("change")))
+
+
+def order_outcomes_monthly(fact_current: DataFrame) -> DataFrame:
+    """Per order month: orders by their current status, and the share that was paid for.
+
+    Statuses compare exactly as exported, so a 'Paid' spelling counts as other.
+    """
+    status = F.col("payment_status")
+    return (fact_current.filter(F.col("order_date").isNotNull())
+            .groupBy(month_start("order_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.count_if(status == F.lit("paid")).cast("bigint").alias("paid"),
+                 F.count_if(status == F.lit("DELIVERED")).cast("bigint").alias("delivered"),
+                 F.count_if(status == F.lit("pending")).cast("bigint").alias("pending"),
+                 F.count_if(status == F.lit("cancelled")).cast("bigint").alias("cancelled"),
+                 F.count_if(status == F.lit("refunded")).cast("bigint").alias("refunded"),
+                 F.count_if(status.isNull() | ~status.isin("paid", "DELIVERED", "pending", "cancelled",
+                                                            "refunded")).cast("bigint").alias("other"))
+            .withColumn("paid_share", (F.col("paid") + F.col("delivered")) / F.col("orders")))
