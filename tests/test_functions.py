@@ -93,3 +93,20 @@ def test_bad_sheet_header_is_an_error(spark):
     sheet = spark.createDataFrame([("x", "1", "2024-01-08")], "Channel string, total string, ingest_date string")
     with pytest.raises(ValueError):
         ods.ods_marketing_spend(sheet)
+
+
+def test_quarantine_split_passes_valid_rows_unchanged(spark):
+    from tidewater.quality.integrity import malformed_documents, split_malformed
+    # Made-up shipment exports: one bare None, one apostrophe inside a value.
+    rows = [("h1", "{'collectDate': datetime.datetime(2024, 1, 2, 9, 30)}", "{'provider': 'x'}"),
+            ("h2", "{'collectDate': None}", "{'provider': 'x'}"),
+            ("h3", "{}", "{'provider': 'x', 'note': \"the neighbour's door\"}"),
+            ("h4", None, None)]
+    df = spark.createDataFrame(rows, "_id string, details string, label string").withColumn(
+        "ingest_date", F.lit("2024-01-02").cast("date"))
+    bad = malformed_documents(df, "shipments", ["details", "label"])
+    assert sorted((r["record_id"], r["document_column"]) for r in bad.collect()) == [
+        ("h2", "details"), ("h3", "label")]
+    good = split_malformed(df, ["details", "label"])
+    assert sorted(tuple(r) for r in good.collect()) == sorted(
+        tuple(r) for r in df.filter(F.col("_id").isin("h1", "h4")).collect())
