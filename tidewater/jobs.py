@@ -30,42 +30,52 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 # ---- operational data store -------------------------------------------------------
 
 def ods_users(spark, root):
+    """Users stage rows renamed (user_id, created_at_timestamp), one row per stage row."""
     return ods.ods_users(_t(spark, root, "users"))
 
 
 def ods_addresses(spark, root):
+    """Addresses stage rows renamed to snake-case ids, one row per stage row."""
     return ods.ods_addresses(_t(spark, root, "addresses"))
 
 
 def ods_countries(spark, root):
+    """Countries stage rows renamed, one row per stage row."""
     return ods.ods_countries(_t(spark, root, "countries"))
 
 
 def ods_states(spark, root):
+    """States stage rows renamed, one row per stage row."""
     return ods.ods_states(_t(spark, root, "states"))
 
 
 def ods_cities(spark, root):
+    """Cities stage rows renamed (names kept exactly), one row per stage row."""
     return ods.ods_cities(_t(spark, root, "cities"))
 
 
 def ods_neighborhoods(spark, root):
+    """Neighborhoods stage rows renamed, postal codes kept as text."""
     return ods.ods_neighborhoods(_t(spark, root, "neighborhoods"))
 
 
 def ods_orders(spark, root):
+    """Order exports renamed, with price and subscription documents repaired into JSON text."""
     return ods.ods_orders(_t(spark, root, "shop_orders"))
 
 
 def ods_subscriptions(spark, root):
+    """Subscription exports with the products document repaired into JSON text."""
     return ods.ods_subscriptions(_t(spark, root, "subscriptions"))
 
 
 def ods_shipments(spark, root):
+    """Shipments with carrier and minute-precision collect and delivery times parsed out."""
     return ods.ods_shipments(_t(spark, root, "shipments"))
 
 
 def ods_marketing_spend(spark, root):
+    """The wide spend sheet as (channel, spend_date, spend_amount), every load's cells kept."""
     return ods.ods_marketing_spend(_t(spark, root, "marketing_spend"))
 
 
@@ -76,40 +86,49 @@ def _customer_inputs(spark, root):
 
 
 def dim_customer(spark, root):
+    """Customer dimension over every landed row, as the published model defines it."""
     return dimensions.dim_customer(*_customer_inputs(spark, root))
 
 
 def dim_customer_current(spark, root):
+    """Customer dimension from the newest version of every record, one row per customer."""
     return dimensions.dim_customer_current(*_customer_inputs(spark, root))
 
 
 def dim_subscription(spark, root):
+    """Current subscription dimension: status and validity dates from each id's newest load."""
     return dimensions.dim_subscription(_t(spark, root, "subscriptions"))
 
 
 def fact_order(spark, root):
+    """Order fact, one row per export row: amounts from the price document, net revenue if paid."""
     return facts.fact_order(_t(spark, root, "shop_orders"))
 
 
 def fact_order_current(spark, root):
+    """The order fact of each order's newest export."""
     return facts.fact_order_current(_t(spark, root, "shop_orders"))
 
 
 def fact_shipment(spark, root):
+    """Shipment fact, one row per export row: status, delivery time and carrier."""
     return facts.fact_shipment(_t(spark, root, "shipments"))
 
 
 def fact_marketing_spend(spark, root):
+    """Spend fact, one row per reported sheet cell, with a placeholder clicks column."""
     return facts.fact_marketing_spend(_t(spark, root, "marketing_spend"))
 
 
 def marketing_spend_current(spark, root):
+    """Final spend per channel and day, from the newest sheet load that reports it."""
     return facts.marketing_spend_current(_t(spark, root, "marketing_spend"))
 
 
 # ---- marts ------------------------------------------------------------------------
 
 def mart_revenue_daily(spark, root):
+    """Daily net revenue and delivered-order rows from the order fact (every export row)."""
     return marts.mart_revenue_daily(fact_order(spark, root))
 
 
@@ -119,15 +138,18 @@ def revenue_daily_current(spark, root):
 
 
 def mart_subscriptions_daily(spark, root, as_of=REPORTING_DATE):
+    """Daily active, new and (by definition zero) cancelled subscriptions to the reporting date."""
     return marts.mart_subscriptions_daily(dim_subscription(spark, root), as_of)
 
 
 def subscriptions_daily_true_cancellations(spark, root, as_of=REPORTING_DATE):
+    """Daily subscription series whose cancellations count subscriptions ending that day."""
     return marts.mart_subscriptions_daily(dim_subscription(spark, root), as_of,
                                           count_cancellations=True)
 
 
 def mart_acquisition_efficiency(spark, root, as_of=REPORTING_DATE):
+    """Per spend day: total spend, new subscribers and cost per new subscriber."""
     return marts.mart_acquisition_efficiency(ods_marketing_spend(spark, root),
                                              mart_subscriptions_daily(spark, root, as_of))
 
@@ -148,15 +170,18 @@ def mart_kpis_latest(spark, root, as_of=REPORTING_DATE, price=marts.DEFAULT_PRIC
 # ---- analyst queries --------------------------------------------------------------
 
 def active_subscribers_by_city(spark, root, as_of=REPORTING_DATE, days=30, k=10):
+    """Top cities by active, open-ended subscriptions started in the last ``days``."""
     return analyst.active_subscribers_by_city(dim_subscription(spark, root),
                                               dim_customer_current(spark, root), as_of, days, k)
 
 
 def recent_revenue(spark, root, as_of=REPORTING_DATE, days=5):
+    """Daily revenue mart rows of the last ``days`` days, newest first."""
     return analyst.recent_revenue(mart_revenue_daily(spark, root), as_of, days)
 
 
 def marketing_kpis(spark, root, as_of=REPORTING_DATE, days=5, price=marts.DEFAULT_PRICE):
+    """Per recent day and channel: spend, the day's new subscribers, CAC and payback months."""
     return analyst.marketing_kpis(ods_marketing_spend(spark, root),
                                   dim_subscription(spark, root), as_of, days, price)
 
@@ -164,44 +189,54 @@ def marketing_kpis(spark, root, as_of=REPORTING_DATE, days=5, price=marts.DEFAUL
 # ---- customer analytics -----------------------------------------------------------
 
 def revenue_monthly_by_city(spark, root):
+    """Orders and net revenue per month and customer city, each order in its current state."""
     return customers.revenue_monthly_by_city(fact_order_current(spark, root),
                                              dim_customer_current(spark, root))
 
 
 def customer_lifetime_value(spark, root):
+    """Per customer: orders, paid orders, net revenue, first and last order dates."""
     return customers.customer_lifetime_value(fact_order_current(spark, root))
 
 
 def order_count_distribution(spark, root):
+    """How many users placed n distinct orders, for every n that occurs."""
     return customers.order_count_distribution(_t(spark, root, "users"), _t(spark, root, "shop_orders"))
 
 
 def repeat_purchase_rate_monthly(spark, root):
+    """Per month: buying customers and the share who had bought before."""
     return customers.repeat_purchase_rate_monthly(fact_order_current(spark, root))
 
 
 def top_customers_by_revenue(spark, root, k=20):
+    """The ``k`` customers with the highest net revenue, ranked."""
     return customers.top_customers_by_revenue(fact_order_current(spark, root), k)
 
 
 def rfm_scores(spark, root, as_of=REPORTING_DATE):
+    """Recency, frequency and monetary value per buying customer with quintile scores."""
     return customers.rfm_scores(fact_order_current(spark, root), as_of)
 
 
 def reorder_interval_distribution(spark, root):
+    """Histogram of days between a customer's consecutive paid orders."""
     return customers.reorder_interval_distribution(fact_order_current(spark, root))
 
 
 def customers_by_city(spark, root):
+    """Per city: customers, active subscribers and orders."""
     return customers.customers_by_city(dim_customer_current(spark, root))
 
 
 def customer_cohort_revenue(spark, root, as_of=REPORTING_DATE):
+    """Cumulative net revenue per customer of each signup-month cohort, by months since signup."""
     return customers.customer_cohort_revenue(fact_order_current(spark, root),
                                              dim_customer_current(spark, root), as_of)
 
 
 def customer_household_clusters(spark, root):
+    """Groups of users linked by ordering to each other's addresses."""
     return customers.customer_household_clusters(_t(spark, root, "shop_orders"),
                                                  _t(spark, root, "addresses"))
 
@@ -209,85 +244,104 @@ def customer_household_clusters(spark, root):
 # ---- subscription analytics -------------------------------------------------------
 
 def subscription_cohort_retention(spark, root, as_of=REPORTING_DATE):
+    """Monthly retention of start-month cohorts of subscriptions."""
     return subscriptions.subscription_cohort_retention(dim_subscription(spark, root), as_of)
 
 
 def monthly_churn_rate(spark, root, as_of=REPORTING_DATE):
+    """Cancellations in each month over subscriptions active at its start."""
     return subscriptions.monthly_churn_rate(dim_subscription(spark, root), as_of)
 
 
 def subscription_survival_curve(spark, root, as_of=REPORTING_DATE):
+    """Kaplan-Meier survival of subscription lifetimes, running ones censored."""
     return subscriptions.subscription_survival_curve(dim_subscription(spark, root), as_of)
 
 
 def subscription_events_monthly(spark, root):
+    """Monthly starts, skips, resumptions and cancellations across export versions."""
     return subscriptions.subscription_events_monthly(_t(spark, root, "subscriptions"))
 
 
 def subscribed_product_demand(spark, root):
+    """Per product: active subscriptions listing it and units committed."""
     return subscriptions.subscribed_product_demand(_t(spark, root, "subscriptions"))
 
 
 def upcoming_orders_by_day(spark, root, as_of=REPORTING_DATE):
+    """Expected renewal orders per day from active subscriptions' next order dates."""
     return subscriptions.upcoming_orders_by_day(_t(spark, root, "subscriptions"), as_of)
 
 
 # ---- operations and marketing -----------------------------------------------------
 
 def carrier_delivery_performance(spark, root):
+    """Per carrier: shipments, deliveries, mean delivery hours, share within 72 hours."""
     return operations.carrier_delivery_performance(_t(spark, root, "shipments"))
 
 
 def discount_usage_monthly(spark, root):
+    """Per month of paid orders: discounted orders, discount total and share."""
     return operations.discount_usage_monthly(fact_order_current(spark, root))
 
 
 def order_outcomes_monthly(spark, root):
+    """Per order month: orders by current status and the share paid for."""
     return operations.order_outcomes_monthly(fact_order_current(spark, root))
 
 
 def order_status_transitions(spark, root):
+    """Counts of status changes between consecutive versions of each order."""
     return operations.order_status_transitions(_t(spark, root, "shop_orders"))
 
 
 def shipment_status_daily(spark, root, as_of=REPORTING_DATE):
+    """Shipments per status at the end of every load day."""
     return operations.shipment_status_daily(_t(spark, root, "shipments"), as_of)
 
 
 def channel_spend_weekly(spark, root):
+    """Weekly spend per channel and its share of the week."""
     return operations.channel_spend_weekly(marketing_spend_current(spark, root))
 
 
 def spend_restatements(spark, root):
+    """Spend cells that a later sheet load reported with a different amount."""
     return operations.spend_restatements(ods.spend_cells(_t(spark, root, "marketing_spend")))
 
 
 # ---- integrity reports and data-quality checks ------------------------------------
 
 def invalid_shipment_datetimes(spark, root):
+    """Collect or delivery date-times whose parts form no valid date-time."""
     return integrity.invalid_shipment_datetimes(_t(spark, root, "shipments"))
 
 
 def orphan_shipments(spark, root):
+    """Shipments naming an order id that no order export carries."""
     return integrity.orphan_shipments(_t(spark, root, "shipments"), _t(spark, root, "shop_orders"))
 
 
 def orders_without_shipment(spark, root):
+    """Paid or delivered orders for which no shipment was ever exported."""
     return integrity.orders_without_shipment(fact_order_current(spark, root),
                                              _t(spark, root, "shipments"))
 
 
 def address_geo_integrity(spark, root):
+    """Addresses with missing, unknown or inconsistent geography references."""
     return integrity.address_geo_integrity(_t(spark, root, "addresses"),
                                            _t(spark, root, "neighborhoods"), _t(spark, root, "cities"))
 
 
 def cross_user_delivery_orders(spark, root):
+    """Orders delivered to an address that belongs to another customer."""
     return integrity.cross_user_delivery_orders(_t(spark, root, "shop_orders"),
                                                 _t(spark, root, "addresses"))
 
 
 def check_unique_keys(spark, root):
+    """Key values occurring more than once in the customer, subscription and order models."""
     return (checks.check_unique(dim_customer(spark, root), "dim_customer", "customer_id")
             .unionByName(checks.check_unique(dim_subscription(spark, root), "dim_subscription",
                                              "subscription_id"))
@@ -295,6 +349,7 @@ def check_unique_keys(spark, root):
 
 
 def check_not_null_keys(spark, root):
+    """NULL key counts in the customer, subscription and order models."""
     fact = fact_order(spark, root)
     return (checks.count_nulls(dim_customer(spark, root), "dim_customer", "customer_id")
             .unionByName(checks.count_nulls(dim_subscription(spark, root), "dim_subscription",
@@ -304,18 +359,22 @@ def check_not_null_keys(spark, root):
 
 
 def check_order_customer_relationship(spark, root):
+    """Order rows whose customer is missing from the customer dimension."""
     return checks.order_customer_violations(fact_order(spark, root), dim_customer(spark, root))
 
 
 def check_source_freshness(spark, root, now=FRESHNESS_CHECK_TIME):
+    """Age of each source's newest load against warn (24 h) and error (48 h) limits."""
     return checks.source_freshness({n: _t(spark, root, n) for n in STAGE_TABLES}, now)
 
 
 def exact_duplicate_rows_report(spark, root):
+    """Exact repeated rows per stage table, the trace of loads landed twice."""
     return checks.duplicate_rows({n: _t(spark, root, n) for n in STAGE_TABLES})
 
 
 def late_arriving_rows_report(spark, root):
+    """Days between a record's creation and its first load, per table."""
     return checks.export_lag({n: _t(spark, root, n) for n in ("users", "subscriptions", "shop_orders")})
 
 
@@ -346,14 +405,17 @@ def refresh_warehouse(spark, root, as_of=REPORTING_DATE, price=marts.DEFAULT_PRI
 # ---- approximate statistics -------------------------------------------------------
 
 def approx_distinct_customers_daily(spark, root):
+    """Estimated distinct ordering users per order date (HyperLogLog)."""
     return approximate.approx_distinct_customers_daily(_t(spark, root, "shop_orders"))
 
 
 def approx_delivery_time_quantiles(spark, root):
+    """Approximate p50, p90 and p99 delivery hours per carrier."""
     return approximate.approx_delivery_time_quantiles(_t(spark, root, "shipments"))
 
 
 def approx_heavy_customers(spark, root):
+    """Users holding at least 1% of shipment rows, with approximate counts."""
     return approximate.approx_heavy_customers(_t(spark, root, "shipments"))
 
 
@@ -364,21 +426,25 @@ CHURN_CUTOFF = "2024-06-30"
 
 
 def churn_risk_scores(spark, root, cutoff=CHURN_CUTOFF):
+    """Risk that each subscription active at the cutoff is cancelled in the next 90 days."""
     from tidewater.learn.churn import churn_risk_scores as score
     return score(_t(spark, root, "subscriptions"), _t(spark, root, "shop_orders"), cutoff)
 
 
 def spend_signup_regression(spark, root):
+    """Least-squares coefficients of daily new subscriptions on each channel's spend."""
     from tidewater.learn.regression import spend_signup_regression as fit
     return fit(marketing_spend_current(spark, root), dim_subscription(spark, root))
 
 
 def daily_revenue_forecast(spark, root, as_of=REPORTING_DATE):
+    """Expected renewals and net revenue for the 28 days after the reporting date."""
     from tidewater.learn.forecast import daily_revenue_forecast as forecast
     return forecast(_t(spark, root, "shop_orders"), _t(spark, root, "subscriptions"), as_of)
 
 
 def customer_segments_clustering(spark, root, as_of=REPORTING_DATE):
+    """K-means customer segments over ordering, revenue and subscription behaviour."""
     from tidewater.learn.segments import customer_segments
     return customer_segments(_t(spark, root, "users"), _t(spark, root, "shop_orders"),
                              _t(spark, root, "subscriptions"), as_of)
