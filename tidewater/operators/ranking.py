@@ -26,6 +26,11 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     ``order`` must be a total order (end it with a unique key) for positions to be
     reproducible.
     """
+    return _positions(df, order, name)[0]
+
+
+def _positions(df: DataFrame, order: Sequence[Column], name: str) -> tuple[DataFrame, int]:
+    """Positioned frame and its row count (the sum of the per-partition counts)."""
     checkpoint_root(df.sparkSession)
     ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
@@ -39,7 +44,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     offset = F.element_at(F.array(*[F.lit(o) for o in offsets or [0]]).cast("array<bigint>"),
                           F.col("_pid") + 1)
     index = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), _INDEX_BITS)
-    return ranged.withColumn(name, offset + index).drop("_pid", "_mid")
+    return ranged.withColumn(name, offset + index).drop("_pid", "_mid"), running
 
 
 def ntile_of_position(position: Column, total: Column, buckets: int) -> Column:
@@ -54,6 +59,5 @@ def ntile_of_position(position: Column, total: Column, buckets: int) -> Column:
 
 def global_ntile(df: DataFrame, order: Sequence[Column], buckets: int, name: str) -> DataFrame:
     """Add ``name`` = NTILE(``buckets``) over the total order ``order``, distributed."""
-    ranked = global_positions(df, order, "_position")
-    total = ranked.agg(F.count(F.lit(1))).scalar()
-    return ranked.withColumn(name, ntile_of_position(F.col("_position"), total, buckets)).drop("_position")
+    ranked, total = _positions(df, order, "_position")
+    return ranked.withColumn(name, ntile_of_position(F.col("_position"), F.lit(total), buckets)).drop("_position")
