@@ -129,3 +129,30 @@ def test_missing_source_stops_the_refresh(spark, small_dir, tmp_path):
         spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{stage}/{name}.parquet")
     with pytest.raises(SourceLoadError):
         load_sources(spark, stage)
+
+
+def test_empty_existing_target_is_a_first_run(spark, tmp_path):
+    target = tmp_path / "t"
+    target.mkdir()
+    src = days_frame(spark, dates(5))
+    assert incremental.refresh_incremental(src, double, str(target)) == dates(5)
+    assert spark.read.parquet(str(target)).count() == 15
+
+
+def test_clustered_write_keeps_rows_and_sorts_files(spark, tmp_path):
+    from tidewater.sources.sinks import clustered_write
+    rows = [(f"c{i:03d}", i % 7, D(2024, 1, 1 + i % 3)) for i in range(200)]
+    df = spark.createDataFrame(rows, "customer_id string, v int, ingest_date date").repartition(5)
+    target = str(tmp_path / "c")
+    clustered_write(df, target, ["customer_id"], partition_col="ingest_date")
+    back = spark.read.parquet(target)
+    assert back.count() == 200 and back.exceptAll(df.select(*back.columns)).count() == 0
+    per_file = (back.withColumn("f", F.input_file_name()).groupBy("f")
+                .agg(F.min("customer_id").alias("lo"), F.max("customer_id").alias("hi"),
+                     F.first("ingest_date").alias("d")).collect())
+    by_day = {}
+    for r in per_file:
+        by_day.setdefault(r["d"], []).append((r["lo"], r["hi"]))
+    for ranges in by_day.values():
+        ranges.sort()
+        assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))  # files hold disjoint key ranges
