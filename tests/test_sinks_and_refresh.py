@@ -156,3 +156,10 @@ def test_clustered_write_keeps_rows_and_sorts_files(spark, tmp_path):
     for ranges in by_day.values():
         ranges.sort()
         assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))  # files hold disjoint key ranges
+
+
+def test_landing_skips_tables_without_files(spark, tmp_path):
+    drop, stage = str(tmp_path / "drop"), str(tmp_path / "stage")
+    write_csv(f"{drop}/2024-01-01/users.csv", '"_id","createdAt"\n"u1",""\n')
+    report = landing.land_drop(spark, drop, stage, tables=("countries", "users"))
+    assert [(r["source_table"], r["status"], r["row_count"]) for r in report.collect()] == [("users", "success", 1)]
