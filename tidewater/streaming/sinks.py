@@ -6,6 +6,7 @@ overwrite, so a batch replayed after a restart rewrites its own output and nothi
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,18 +21,24 @@ def _committed(spark: SparkSession, path: str) -> DataFrame | None:
     return read_if_exists(spark, path)
 
 
+_VERSION_DIR = re.compile(rf"/{BATCH}=(\d+)/")
+
+
 def latest_table_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest version of a versioned table, optionally the newest below ``before``."""
+    """The newest version of a versioned table, optionally the newest below ``before``.
+
+    Versions are read off the table's file listing, so finding the newest one runs no
+    Spark job; the read is then pruned to that version's partition.
+    """
     table = _committed(spark, path)
     if table is None:
         return None
-    versions = table.select(BATCH).distinct()
+    versions = {int(m.group(1)) for f in table.inputFiles() if (m := _VERSION_DIR.search(f))}
     if before is not None:
-        versions = versions.filter(F.col(BATCH) < before)
-    newest = versions.agg(F.max(BATCH)).collect()[0][0]
-    if newest is None:
+        versions = {v for v in versions if v < before}
+    if not versions:
         return None
-    return table.filter(F.col(BATCH) == F.lit(newest)).drop(BATCH)
+    return table.filter(F.col(BATCH) == F.lit(max(versions))).drop(BATCH)
 
 
 def fold_into_table(path: str, keys: Sequence[str], measures: Sequence[str],
