@@ -66,3 +66,37 @@ def test_csv_stream_lands_each_file_once(spark, tmp_path):
     got = sorted((r["_id"], r["ingest_date"]) for r in spark.read.parquet(target).collect())
     assert got == [("u1", D(2024, 1, 1)), ("u1", D(2024, 1, 1)), ("u2", D(2024, 1, 2))]
     assert spark.read.parquet(target).filter(F.col("ingest_date").isNull()).count() == 0
+
+
+def test_shipment_upserts_survive_compaction_and_restart(spark, tmp_path):
+    import datetime as dt2
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = "_id string, _order string, _user string, details string, label string, ingest_date date"
+    collected = "{'collectDate': datetime.datetime(2024, 1, 2, 9, 30)}"
+    delivered = ("{'collectDate': datetime.datetime(2024, 1, 2, 9, 30), "
+                 "'deliveryDate': datetime.datetime(2024, 1, 4, 8, 0)}")
+    # Made-up shipment exports, one file per load; h1's newest version arrives before an older one.
+    loads = [[("h1", "o1", "u1", "{}", "{'provider': 'a'}", D(2024, 1, 1))],
+             [("h2", "o2", "u1", "{}", "{'provider': 'b'}", D(2024, 1, 2))],
+             [("h1", "o1", "u1", delivered, "{'provider': 'a'}", D(2024, 1, 4))],
+             [("h1", "o1", "u1", collected, "{'provider': 'a'}", D(2024, 1, 3))],
+             [("h2", "o2", "u1", collected, "{'provider': 'b'}", D(2024, 1, 5)),
+              ("h2", "o2", "u1", collected, "{'provider': 'b'}", D(2024, 1, 5))]]
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        q = reports.start_shipment_latest_status(stream, out, ckpt, compact_every=2)
+        q.awaitTermination()
+        assert q.exception() is None
+
+    for rows in loads[:3]:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    for rows in loads[3:]:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+    run()
+    got = sorted((r["shipment_id"], r["latest_status"], r["delivered_at"], r["ingest_date"])
+                 for r in reports.read_shipment_latest_status(spark, out).collect())
+    assert got == [("h1", "delivered", dt2.datetime(2024, 1, 4, 8, 0), D(2024, 1, 4)),
+                   ("h2", "in_transit", None, D(2024, 1, 5))]
+    assert (tmp_path / "out" / "base").exists()

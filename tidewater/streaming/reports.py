@@ -17,8 +17,8 @@ from tidewater.functions.dates import utc_date_from_text
 from tidewater.models.facts import DELIVERED_STATUS, fact_order, fact_shipment
 from tidewater.sources.landing import CSV_OPTIONS
 from tidewater.streaming.latest import SIGN, latest_version_changes
-from tidewater.streaming.sinks import (append_changes, current_from_changes,
-                                       fold_into_table, latest_table_version)
+from tidewater.streaming.sinks import (fold_into_table, latest_table_version, read_upserted,
+                                       upsert_changes)
 
 DAY = "ingest_date"
 
@@ -86,22 +86,29 @@ SHIPMENT_COLUMNS = ("shipment_id", "order_id", "latest_status", "delivered_at",
 
 
 def start_shipment_latest_status(shipments: DataFrame, output: str, checkpoint: str,
-                                 once: bool = True, interval: str | None = None) -> StreamingQuery:
-    """Upsert every shipment's newest version into a change log keyed by shipment id.
+                                 once: bool = True, interval: str | None = None,
+                                 compact_every: int = 10) -> StreamingQuery:
+    """Upsert every shipment's newest version into a table keyed by shipment id.
 
-    Only versions newer than the stored one are written; readers merge the log on read
-    (:func:`read_shipment_latest_status`), the newest row per shipment winning.
+    Only versions newer than the stored one leave the state operator; the sink appends
+    them and periodically compacts them into a base snapshot (see
+    :func:`tidewater.streaming.sinks.upsert_changes`).
     """
     fact = fact_shipment(shipments)
     changes = latest_version_changes(fact, "shipment_id", DAY,
                                      ["order_id", "latest_status", "delivered_at", "carrier"])
+    sink = upsert_changes(output, "shipment_id", DAY, compact_every)
     writer = (changes.filter(F.col(SIGN) == 1).drop(SIGN).writeStream
-              .foreachBatch(append_changes(output)).option("checkpointLocation", checkpoint))
+              .foreachBatch(sink).option("checkpointLocation", checkpoint))
     return _trigger(writer, once, interval).start()
 
 
 def read_shipment_latest_status(spark: SparkSession, output: str) -> DataFrame:
-    return current_from_changes(spark, output, "shipment_id", DAY).select(*SHIPMENT_COLUMNS)
+    current = read_upserted(spark, output, "shipment_id", DAY)
+    if current is None:
+        return spark.createDataFrame([], "shipment_id string, order_id string, latest_status string, "
+                                         "delivered_at timestamp_ntz, carrier string, ingest_date date")
+    return current.select(*SHIPMENT_COLUMNS)
 
 
 _DAY_IN_PATH = r"/(\d{4}-\d{2}-\d{2})/[^/]+$"

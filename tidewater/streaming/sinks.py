@@ -65,17 +65,57 @@ def fold_into_table(path: str, keys: Sequence[str], measures: Sequence[str],
     return fold
 
 
-def append_changes(path: str):
-    """foreachBatch function appending each batch's rows as partition ``batch_id``."""
-    def append(batch: DataFrame, batch_id: int) -> None:
+def _newest_per_key(rows: DataFrame, key: str, version: str) -> DataFrame:
+    rest = [c for c in rows.columns if c not in (key, version)]
+    newest = rows.groupBy(key).agg(F.max(F.struct(version, *rest)).alias("_v"))
+    return newest.select(key, *[F.col(f"_v.{c}").alias(c) for c in [version, *rest]])
+
+
+def _upsert_view(spark: SparkSession, path: str, key: str, version: str,
+                 through: int | None = None) -> DataFrame | None:
+    """Newest row per key from the newest base snapshot and the changes after it."""
+    base_path, changes_path = f"{path}/base", f"{path}/changes"
+    base_table = _committed(spark, base_path)
+    bases = ({int(m.group(1)) for f in base_table.inputFiles() if (m := _VERSION_DIR.search(f))}
+             if base_table is not None else set())
+    if through is not None:
+        bases = {b for b in bases if b < through}
+    changes = _committed(spark, changes_path)
+    parts = []
+    since = max(bases) if bases else None
+    if since is not None:
+        parts.append(base_table.filter(F.col(BATCH) == F.lit(since)).drop(BATCH))
+    if changes is not None:
+        window = F.lit(True) if since is None else F.col(BATCH) > F.lit(since)
+        if through is not None:
+            window = window & (F.col(BATCH) <= F.lit(through))
+        parts.append(changes.filter(window).drop(BATCH))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _newest_per_key(rows, key, version)
+
+
+def upsert_changes(path: str, key: str, version: str, compact_every: int = 10):
+    """foreachBatch function upserting each batch's newest rows per ``key``.
+
+    Each batch appends its rows under ``changes/batch_id=N``; every ``compact_every``
+    batches the newest row per key over the previous base snapshot and the changes
+    since is written as ``base/batch_id=N``. Readers (:func:`read_upserted`) merge the
+    newest base with the few changes after it, so a read costs one row per key plus
+    at most ``compact_every`` batches. Both writes are keyed by the batch id, so a
+    replayed batch rewrites exactly what it wrote before.
+    """
+    def upsert(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
-    return append
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(f"{path}/changes"))
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            merged = _upsert_view(batch.sparkSession, path, key, version, through=batch_id)
+            (merged.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(f"{path}/base"))
+    return upsert
 
 
-def current_from_changes(spark: SparkSession, path: str, key: str, version: str) -> DataFrame:
-    """Merge-on-read view of a change log: the newest row per ``key``."""
-    log = spark.read.parquet(path).drop(BATCH)
-    rest = [c for c in log.columns if c not in (key, version)]
-    newest = log.groupBy(key).agg(F.max(F.struct(version, *rest)).alias("_v"))
-    return newest.select(key, *[F.col(f"_v.{c}").alias(c) for c in [version, *rest]])
+def read_upserted(spark: SparkSession, path: str, key: str, version: str) -> DataFrame | None:
+    """Current rows of a table maintained by :func:`upsert_changes`: newest per key."""
+    return _upsert_view(spark, path, key, version)
