@@ -31,12 +31,13 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         hop = best.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
         jumped = (best.join(hop, best["label"] == hop["_n"], "left")
-                  .select("node", F.least("label", F.coalesce("_l", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select("node", F.least("label", F.coalesce("_l", "label")).alias("label"))
+                  .join(labels.withColumnRenamed("label", "_old"), "node")
+                  .withColumn("_moved", F.col("label") != F.col("_old"))
+                  .drop("_old")
+                  .checkpoint(eager=True))
+        labels = jumped.drop("_moved")
+        if jumped.filter("_moved").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_iterations} rounds")
