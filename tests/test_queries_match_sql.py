@@ -37,3 +37,20 @@ def test_refresh_warehouse(spark, small_dir, small_con):
     df = jobs.refresh_warehouse(spark, small_dir)
     assert compare(df, small_con, expected_sql.statement("refresh_warehouse")) == ""
     assert spark.table("mart_kpis_latest").count() == 1
+
+
+HEADLINE = ["fact_order", "dim_customer_current", "mart_subscriptions_daily", "mart_kpis_latest",
+            "marketing_kpis", "rfm_scores", "shipment_status_daily"]
+
+
+@pytest.fixture(scope="module")
+def medium_dir():
+    from tests.conftest import data_dir
+    return str(data_dir() / "sf0.01")
+
+
+@pytest.mark.parametrize("name", HEADLINE)
+def test_headline_queries_at_sf001(spark, medium_dir, name):
+    df = getattr(jobs, name)(spark, medium_dir)
+    con = duck_connection(medium_dir)
+    assert compare(df, con, expected_sql.statement(name), ordered=name in ORDERED) == ""
