@@ -25,7 +25,7 @@ LABELLED_SAMPLE = 20_000
 
 #: Toxic documents that must show a sign, and the least share of toxic ones among all with it,
 #: after adding DOUBT harmless ones.
-LEAST_TOXIC, LEAST_SHARE, DOUBT = 6, 0.6, 2.0
+LEAST_TOXIC, LEAST_SHARE, DOUBT = 6, 0.8, 1.0
 
 #: Letters that signs imitate.
 IMITATED = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
