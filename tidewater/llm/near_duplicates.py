@@ -7,8 +7,8 @@
 3. Bands of six registers put representatives into buckets. A pair at similarity 0.8 shares
    no bucket with a probability of 3 in a million.
 4. Each bucket's members are compared with its smallest id, and then, where a bucket still
-   holds documents that nothing connects, with their neighbours in the order of the registers
-   that follow the band. Work so grows with the members, not with their pairs.
+   holds documents that nothing connects, with their neighbours in the order of their
+   registers. Work so grows with the members, not with their pairs.
 5. A pair whose similarity, estimated from the registers and corrected for chance collisions,
    is clearly too low is dropped; the others are checked on the whole sets.
 """
@@ -41,6 +41,9 @@ TOLERANCE = 5.0
 #: Neighbours before a document that it is compared with in a bucket not yet connected.
 NEIGHBOURS = 8
 
+#: Ids that may be sent to every task instead of moving texts to them; 16 MB.
+SENT_IDS = 2_000_000
+
 
 class _WordHashes(dict):
     """64-bit hash of each word; a worker remembers the words it met."""
@@ -125,6 +128,15 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with a written table of distinct ``doc_id``.
+
+    A list of up to :data:`SENT_IDS` is sent to the documents, so that texts need not move.
+    """
+    few = ids.limit(SENT_IDS + 1).count() <= SENT_IDS
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id", how)
+
+
 def _similar_enough(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that sizes and registers do not rule out."""
     wanted = percent / 100
@@ -151,8 +163,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     def start() -> TextFunction:
         return lambda texts: {"shingles": [shingle_hashes(text, words).view(np.int64) for text in texts]}
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = _written(map_texts(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"),
+    wanted = _written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
+    sets = _written(map_texts(_with_ids(docs.select("doc_id", "text"), wanted, "left_semi"),
                               "shingles array<long>", start), "shingle-sets")
     one, other = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"s_{side}")) for side in "ab")
     common = F.size(F.array_intersect("s_a", "s_b"))
@@ -164,7 +176,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
 def _neighbours(members: DataFrame) -> DataFrame:
     """Pairs of unconnected members within :data:`NEIGHBOURS` places of each other in a bucket.
 
-    The rows are cut by range of bucket and register order, so a very full bucket is spread
+    Members are in the order of their registers, taken from a place that depends on the
+    bucket. The rows are cut by range of bucket and order, so a very full bucket is spread
     over many tasks.
     """
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +193,9 @@ def _neighbours(members: DataFrame) -> DataFrame:
             kept = rows[:, -NEIGHBOURS:]
 
     order = ["bucket", "following", "rep"]
-    return (members.repartitionByRange(*order).sortWithinPartitions(*order)
+    start = 2 * F.pmod("bucket", F.lit(REGISTERS - 8)) + 1
+    return (members.withColumn("following", F.substring("registers", start, F.lit(16))).drop("registers")
+            .repartitionByRange(*order).sortWithinPartitions(*order)
             .select("bucket", "component", "rep").mapInArrow(pair, "a long, b long").distinct())
 
 
@@ -201,9 +216,7 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     width = 2 * BAND_REGISTERS
     bands = classes.select("rep", F.explode(F.array(*(
-        F.struct(F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)).alias("bucket"),
-                 F.substring("registers", (i + 1) % BANDS * width + 1, 8).alias("following"))
-        for i in range(BANDS)))).alias("band")).select("rep", "band.*")
+        F.xxhash64(F.lit(i), F.substring("registers", i * width + 1, width)) for i in range(BANDS)))).alias("bucket"))
     shared = (bands.groupBy("bucket").agg(F.min("rep").alias("hub"), F.count(F.lit(1)).alias("members"))
               .filter("members > 1"))
     members = _written(bands.join(shared, "bucket"), "buckets")
@@ -215,10 +228,10 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     links = linked(members.filter("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct())
     components = connected_components(links, "a", "b")
     placed = (members.filter("members > 2").join(components, members["rep"] == components["node"], "left")
-              .select("bucket", "following", "rep", F.coalesce("component", "rep").alias("component")))
+              .select("bucket", "rep", F.coalesce("component", "rep").alias("component")))
     apart = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low < high").select("bucket"))
-    more = linked(_neighbours(placed.join(apart, "bucket")))
+    more = linked(_neighbours(placed.join(apart, "bucket").join(classes.select("rep", "registers"), "rep")))
     if not more.isEmpty():
         components = connected_components(links.union(more), "a", "b")
 
@@ -235,5 +248,6 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
     Rows without an id are kept, as nothing names them.
     """
-    dropped = group_near_duplicates(docs, words, percent).filter("NOT kept AND doc_id IS NOT NULL").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    groups = group_near_duplicates(docs, words, percent)
+    dropped = _written(groups.filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct(), "dropped")
+    return _with_ids(docs, dropped, "left_anti").select(docs.columns)
