@@ -101,12 +101,12 @@ def in_runs(docs: DataFrame, runs: int) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     number = F.coalesce("doc_id", F.lit(-(1 << 63)))
     ids = rows.select(number.alias("id")).withColumn("id_value", F.col("id").cast("double"))
+    if ids.isEmpty():
+        return rows.select(F.lit(0.0).alias("run"), F.lit(False).alias("borrowed"), "doc_id", "text")
     cut = QuantileDiscretizer(numBuckets=max(runs, 2), inputCol="id_value", outputCol="run",
                               relativeError=0.25 / max(runs, 2)).fit(ids)
     heads = [tuple(row) for row in cut.transform(ids).groupBy("run").agg(F.max("id").alias("head"))
              .orderBy(F.desc("run")).collect()]
-    if not heads:
-        return rows.select(F.lit(0.0).alias("run"), F.lit(False).alias("borrowed"), "doc_id", "text")
     lent = [(head, heads[i - 1][0]) for i, (_, head) in enumerate(heads)]
     borrowers = docs.sparkSession.createDataFrame(lent, "head long, borrower double")
     placed = (cut.transform(rows.withColumn("head", number).withColumn("id_value", F.col("head").cast("double")))

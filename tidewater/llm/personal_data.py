@@ -102,8 +102,9 @@ def running_sums(numbers: Column) -> Column:
     blocks = F.transform(F.sequence(F.lit(0), width), lambda i: F.slice(numbers, i * width + 1, width))
     starts = sums(F.transform(blocks, lambda b: F.aggregate(b, zero, lambda a, x: a + x)), zero)
     return F.when(F.size(numbers) < 64, sums(numbers, zero)).otherwise(
-        F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)),
-                             lambda b, start: F.slice(sums(b, start), 1, F.size(b)))))
+        F.concat(F.flatten(F.zip_with(blocks, F.slice(starts, 1, F.size(blocks)),
+                                      lambda b, start: F.slice(sums(b, start), 1, F.size(b)))),
+                 F.array(F.element_at(starts, -1))))
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
