@@ -49,7 +49,7 @@ class _WordHashes(dict):
     """64-bit hash of each word; a worker remembers the words it met."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
+        if len(self) >= 150_000:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value

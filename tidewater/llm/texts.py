@@ -10,27 +10,28 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-#: Characters of text that a function sees at once, unless one text alone is longer.
-SLICE_CHARS = 4_000_000
+#: Bytes of text that a function sees at once, unless one text alone is longer.
+SLICE_BYTES = 4_000_000
 
 TextFunction = Callable[[list[str]], dict[str, list]]
 
 
-def slices(texts: list[str], most: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of ``texts`` with at most ``most`` characters, one text at least."""
-    start, size = 0, 0
-    for i, text in enumerate(texts):
-        if i > start and size + len(text) > most:
+def slices(sizes: list[int], most: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges whose sizes add up to ``most`` at most, one item at least."""
+    start, total = 0, 0
+    for i, size in enumerate(sizes):
+        if i > start and total + size > most:
             yield start, i
-            start, size = i, 0
-        size += len(text)
-    if start < len(texts):
-        yield start, len(texts)
+            start, total = i, 0
+        total += size
+    if start < len(sizes):
+        yield start, len(sizes)
 
 
 def map_texts(docs: DataFrame, columns: str, start: Callable[[], TextFunction],
@@ -47,9 +48,8 @@ def map_texts(docs: DataFrame, columns: str, start: Callable[[], TextFunction],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for a, b in slices(texts):
-                found = compute(texts[a:b])
+            for a, b in slices(pc.binary_length(batch.column(1)).to_pylist()):
+                found = compute(batch.column(1).slice(a, b - a).to_pylist())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(a, b - a).cast(arrow.field(0).type),
                      *(pa.array(found[f.name], f.type) for f in list(arrow)[1:])], schema=arrow)
