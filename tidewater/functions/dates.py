@@ -13,7 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
-_ZONE_SUFFIX = r"(Z|[+-]\d\d:?\d\d)$"
+_ZONE_SUFFIX = r":\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)$"
+_DATE_ONLY = r"^\d{4}-\d{1,2}-\d{1,2}$"
+_NO_SECONDS = r"^([^ T]+[ T]\d{1,2}:\d\d)(?=$|Z|[+-])"
 
 
 def _col(c: Column | str) -> Column:
@@ -23,6 +25,8 @@ def _col(c: Column | str) -> Column:
 def instant_from_text(text: Column | str) -> Column:
     """TIMESTAMP of the instant written in ``text``; no zone means UTC."""
     c = F.trim(_col(text))
+    c = F.when(c.rlike(_DATE_ONLY), F.concat(c, F.lit("T00:00:00"))).otherwise(
+        F.regexp_replace(c, _NO_SECONDS, "$1:00"))
     zoned = F.when(c.rlike(_ZONE_SUFFIX), c).otherwise(F.concat(c, F.lit("Z")))
     return zoned.try_cast("timestamp")
 

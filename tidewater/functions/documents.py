@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # ObjectId('x') -> 'x' and datetime.datetime(ARGS) -> 'ARGS' (ARGS up to the first ')').
 OBJECT_ID_PATTERN = r"ObjectId\('([^']*)'\)"
-DATETIME_PATTERN = r"datetime\.datetime\(([^)]+)\)"
+DATETIME_PATTERN = r"datetime\.datetime\(([^)]*)\)"
 
 
 def _col(c: Column | str) -> Column:
@@ -47,15 +47,30 @@ def repair_document(doc: Column | str, object_ids: bool = True,
 def json_text_fields(json_text: Column | str, *fields: str) -> Column:
     """Struct of the named top-level fields, each as text.
 
-    Numbers keep their printed form ("7", "29.9") so callers cast them; the struct's
-    fields are all NULL when the text is not a valid JSON object.
+    Numbers keep their printed form ("7", "29.9") so callers cast them. A field that holds
+    an object or array is NULL, and so are all when the text is not one valid JSON object.
     """
-    schema = ", ".join(f"`{f}` string" for f in fields)
-    return F.from_json(_col(json_text), schema)
+    found = _only_document(json_text, "struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">")
+
+    def scalar(field: str) -> Column:
+        value = found[field]
+        return F.when(~value.rlike(r"^[\[{]"), value).alias(field)
+
+    return F.struct(*map(scalar, fields))
+
+
+def _only_document(json_text: Column | str, kind: str) -> Column:
+    """The document as ``kind``, or NULL if anything follows it.
+
+    Spark's parser stops at a document's end. Within brackets, further text is an error or
+    a second element.
+    """
+    found = F.from_json(F.concat(F.lit("["), _col(json_text), F.lit("]")), f"array<{kind}>")
+    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
 def is_valid_json(json_text: Column | str) -> Column:
     """True when the text parses as JSON, False when not, NULL for NULL."""
     c = _col(json_text)
     return F.when(c.isNull(), F.lit(None).cast("boolean")).otherwise(
-        F.try_parse_json(c).isNotNull())
+        F.coalesce(F.size(F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<string>")) == 1, F.lit(False)))

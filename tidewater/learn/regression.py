@@ -57,9 +57,9 @@ def spend_signup_regression(spend_current: DataFrame, dim_subscription: DataFram
                       if r[0] is not None)
     names = [f"x{i}" for i in range(len(channels))]
     wide = (spend_current.filter(F.col("channel").isNotNull())
-            .groupBy("spend_date").pivot("channel", channels).agg(F.sum("spend_amount")))
-    wide = wide.select("spend_date", *[F.coalesce(F.col(f"`{c}`"), F.lit(0.0)).alias(n)
-                                       for c, n in zip(channels, names)])
+            .groupBy("spend_date").agg(F.count(F.lit(1)).alias("cells"), *(
+                F.coalesce(F.sum(F.when(F.col("channel") == c, F.col("spend_amount"))), F.lit(0.0)).alias(n)
+                for c, n in zip(channels, names))).drop("cells"))
     all_days = spend_current.select("spend_date").distinct()
     starts = (dim_subscription.filter(F.col("start_date").isNotNull())
               .groupBy(F.col("start_date").alias("spend_date")).agg(F.count(F.lit(1)).alias("y")))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)`` for every node on an edge; component = smallest node id.
 
     Min-label propagation with pointer jumping: each round every node takes the
@@ -25,7 +24,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     both = both.checkpoint(eager=True)
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(max_iterations):
+    while True:
         offered = both.join(labels, both["a"] == labels["node"]).select(
             both["b"].alias("node"), labels["label"])
         best = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
@@ -37,8 +36,5 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
                   .drop("_old")
                   .checkpoint(eager=True))
         labels = jumped.drop("_moved")
-        if jumped.filter("_moved").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    return labels.withColumnRenamed("label", "component")
+        if jumped.filter("_moved").isEmpty():
+            return labels.withColumnRenamed("label", "component")

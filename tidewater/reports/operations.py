@@ -31,8 +31,8 @@ def carrier_delivery_performance(shipments: DataFrame) -> DataFrame:
     return (timed.groupBy(F.col("provider_name").alias("carrier"))
             .agg(F.count(F.lit(1)).alias("shipments"),
                  F.count("delivery_datetime").alias("delivered"),
-                 (F.sum("minutes") / F.count("minutes") / 60.0).alias("avg_delivery_hours"),
-                 (F.count_if(F.col("minutes") <= ON_TIME_HOURS * 60) / F.count("minutes"))
+                 F.try_divide(F.sum("minutes") / 60.0, F.count("minutes")).alias("avg_delivery_hours"),
+                 F.try_divide(F.count_if(F.col("minutes") <= ON_TIME_HOURS * 60), F.count("minutes"))
                  .alias("share_within_72h")))
 
 

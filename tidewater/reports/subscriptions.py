@@ -42,7 +42,7 @@ def subscription_cohort_retention(dim: DataFrame, as_of: str) -> DataFrame:
     as_of_date = F.lit(as_of).cast("date")
     subs = _started(dim, as_of).withColumn("cohort_month", month_start("start_date"))
     sizes = subs.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
-    ended = (subs.filter(F.col("end_date").isNotNull())
+    ended = (subs.filter(F.col("end_date") <= as_of_date)
              .withColumn("month_offset", F.greatest(F.lit(0), F.months_between(
                  month_start("end_date"), F.col("cohort_month")).cast("int")))
              .groupBy("cohort_month", "month_offset").agg(F.count(F.lit(1)).alias("_ended")))

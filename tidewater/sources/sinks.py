@@ -119,6 +119,9 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 VERSION = "table_version"
 
+# Below a versioned table: the versions whose writing has ended. Readers of the table skip it.
+COMMITTED = "_committed"
+
 
 def read_current_version(spark: SparkSession, target: str) -> DataFrame | None:
     """Rows of the newest committed version of a versioned table, or None if absent.
@@ -131,17 +134,23 @@ def read_current_version(spark: SparkSession, target: str) -> DataFrame | None:
     table = read_if_exists(spark, target)
     if table is None:
         return None
-    newest = table.agg(F.max(VERSION)).collect()[0][0]
+    committed = read_if_exists(spark, f"{target}/{COMMITTED}")
+    newest = committed.agg(F.max(VERSION)).collect()[0][0] if committed is not None else None
     if newest is None:
         return None
     return table.filter(F.col(VERSION) == F.lit(newest)).drop(VERSION)
 
 
 def write_new_version(df: DataFrame, target: str) -> DataFrame:
-    """Append ``df`` as the next version of ``target`` and return that version."""
+    """Append ``df`` as the next version of ``target`` and return that version.
+
+    The version is noted as committed after its write has ended. One that a stopped job left
+    half-written is never read, and its number is not used again.
+    """
     spark = df.sparkSession
     table = read_if_exists(spark, target)
     newest = table.agg(F.max(VERSION)).collect()[0][0] if table is not None else None
     version = 1 if newest is None else newest + 1
     df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(target)
+    spark.range(1).select(F.lit(version).alias(VERSION)).coalesce(1).write.mode("append").parquet(f"{target}/{COMMITTED}")
     return spark.read.parquet(target).filter(F.col(VERSION) == F.lit(version)).drop(VERSION)

@@ -32,7 +32,7 @@ def revenue_changes(orders: DataFrame) -> DataFrame:
     fact = fact_order(orders).select(
         "order_id", DAY, "order_date",
         F.round(F.coalesce("net_revenue", F.lit(0.0)) * 100).cast("bigint").alias("net_cents"),
-        (F.col("payment_status") == F.lit(DELIVERED_STATUS)).cast("int").alias("delivered"))
+        F.coalesce(F.col("payment_status") == F.lit(DELIVERED_STATUS), F.lit(False)).cast("int").alias("delivered"))
     changes = latest_version_changes(fact, "order_id", DAY, ["order_date", "net_cents", "delivered"])
     sign = F.col(SIGN)
     return changes.filter(F.col("order_date").isNotNull()).select(

@@ -43,8 +43,13 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one stage table (or any table stored by the library) from ``root``."""
-    return spark.read.parquet(table_path(root, name))
+    """Read one stage table (or any table stored by the library) from ``root``.
+
+    The spend sheet gains day columns from load to load, so its files' schemas are merged;
+    all other tables have one schema, which a single footer gives.
+    """
+    merged = str(name == "marketing_spend").lower()
+    return spark.read.option("mergeSchema", merged).parquet(table_path(root, name))
 
 
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
