@@ -11,13 +11,13 @@ from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.texts import TextFunction, map_texts
+from tidewater.llm.texts import TextFunction, map_texts, slices
 
 #: Length of an n-gram in bytes, and the number of buckets (a power of two) they hash into.
 NGRAM_BYTES = 4
@@ -139,12 +139,16 @@ def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose texts :func:`judge_quality` keeps, all columns unchanged."""
     ratios = _ratio_table(docs, trusted)
 
-    @F.pandas_udf("boolean")
-    def good(texts: pd.Series) -> pd.Series:
-        def judge(text: str) -> bool:
-            n_words, *_, repeated = text_statistics(text)
-            return not _base_failed(n_words, repeated) and _ratio(text, ratios.value) >= LEAST_RATIO
-        return texts.map(judge).astype(bool)
+    def judge(text: str) -> bool:
+        n_words, *_, repeated = text_statistics(text)
+        return not _base_failed(n_words, repeated) and _ratio(text, ratios.value) >= LEAST_RATIO
+
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        verdicts: list[bool] = []
+        for a, b in slices(pc.binary_length(texts).to_pylist()):
+            verdicts.extend(map(judge, texts.slice(a, b - a).to_pylist()))
+        return pa.array(verdicts, pa.bool_())
 
     return docs.filter(good(F.coalesce("text", F.lit(""))))
 
