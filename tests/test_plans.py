@@ -62,3 +62,8 @@ def test_csv_reader_and_stamp(spark, tmp_path):
 def dt_date(y, m, d):
     import datetime as dt
     return dt.date(y, m, d)
+
+def test_checks_filter_in_the_scan_and_shuffle_no_documents(spark, small_dir):
+    assert "PushedFilters: [IsNull(_id)]" in plan(jobs.check_not_null_keys(spark, small_dir))
+    text = plan(jobs.exact_duplicate_rows_report(spark, small_dir))
+    assert "hashpartitioning(_row" in text and "hashpartitioning(_id" not in text

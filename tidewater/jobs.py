@@ -342,7 +342,9 @@ def cross_user_delivery_orders(spark, root):
 
 def check_unique_keys(spark, root):
     """Key values occurring more than once in the customer, subscription and order models."""
-    return (checks.check_unique(dim_customer(spark, root), "dim_customer", "customer_id")
+    customers = dimensions.dim_customer_row_counts(
+        *[_t(spark, root, n) for n in ("users", "addresses", "cities", "states", "countries", "neighborhoods")])
+    return (checks.repeated_keys(customers, "dim_customer", "customer_id")
             .unionByName(checks.check_unique(dim_subscription(spark, root), "dim_subscription",
                                              "subscription_id"))
             .unionByName(checks.check_unique(fact_order(spark, root), "fact_order", "order_id")))
@@ -378,15 +380,19 @@ def late_arriving_rows_report(spark, root):
     return checks.export_lag({n: _t(spark, root, n) for n in ("users", "subscriptions", "shop_orders")})
 
 
-def quarantine_malformed_documents(spark, root, target=None):
+def quarantine_malformed_documents(spark, root, target=None, valid_target=None):
     """Write the malformed document rows to a quarantine table and return that table.
 
-    ``target`` defaults to a new folder under the shared checkpoint directory. Valid
-    rows continue through :func:`tidewater.quality.integrity.split_malformed`.
+    Rows whose documents are all valid are written unchanged below ``valid_target``, one
+    folder per source table, for cleansing to go on with. Both folders default to new ones
+    under the shared checkpoint directory.
     """
     tables = {t: _t(spark, root, t) for t in integrity.DOCUMENT_COLUMNS}
     target = target or fresh_dir(spark, "quarantine")
+    valid_target = valid_target or fresh_dir(spark, "valid-rows")
     integrity.quarantine_report(tables).write.mode("overwrite").parquet(target)
+    for name, columns in integrity.DOCUMENT_COLUMNS.items():
+        integrity.split_malformed(tables[name], columns).write.mode("overwrite").parquet(f"{valid_target}/{name}")
     return spark.read.parquet(target)
 
 

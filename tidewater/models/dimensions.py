@@ -109,6 +109,26 @@ def dim_customer(users: DataFrame, orders: DataFrame, subscriptions: DataFrame,
                                countries, neighborhoods)
 
 
+def dim_customer_row_counts(users: DataFrame, addresses: DataFrame, cities: DataFrame, states: DataFrame,
+                            countries: DataFrame, neighborhoods: DataFrame) -> DataFrame:
+    """``customer_id`` and the ``occurrences`` it has in :func:`dim_customer`.
+
+    Geography rows are counted per id and the counts multiplied, so the repeated rows of the
+    dimension are never built.
+    """
+    counted = (users.filter(F.col("_id").isNotNull()).groupBy(F.col("_id").alias("customer_id"))
+               .agg(F.count(F.lit(1)).alias("occurrences"))
+               .join(_latest_address(addresses).select("_user", "_city", "_state", "_country", "_neighborhood"),
+                     F.col("customer_id") == F.col("_user"), "left"))
+    for column, places in (("_city", cities), ("_state", states), ("_country", countries),
+                           ("_neighborhood", neighborhoods)):
+        versions = places.groupBy(F.col("_id").alias(column)).agg(F.count(F.lit(1)).alias("_versions"))
+        counted = (counted.join(versions, column, "left")
+                   .withColumn("occurrences", F.col("occurrences") * F.coalesce("_versions", F.lit(1)))
+                   .drop("_versions"))
+    return counted.select("customer_id", "occurrences")
+
+
 def dim_customer_current(users: DataFrame, orders: DataFrame, subscriptions: DataFrame,
                          addresses: DataFrame, cities: DataFrame, states: DataFrame,
                          countries: DataFrame, neighborhoods: DataFrame) -> DataFrame:

@@ -1,62 +1,29 @@
-"""Heavy hitters with mergeable Misra-Gries summaries.
-
-Each task summarises its rows in at most ``k`` counters (value counts inside the task,
-then the Misra-Gries reduction), summaries are merged by adding counters per value,
-and only candidate values cross the shuffle. Every estimate undercounts the true count
-by at most ``N / (k + 1)`` for ``N`` input rows, whatever the partitioning, so no task
-ever counts every distinct value of a key with billions of values.
-"""
+"""Heavy hitters: values that hold a large share of the rows, found in one pass."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def misra_gries(df: DataFrame, col: str, k: int) -> DataFrame:
-    """``(value, estimate)`` candidates; ``estimate`` is within N/(k+1) below the truth.
-
-    The task-side functions are defined here so they travel with the task by value.
-    """
-    def _reduce(counts: pd.Series, k: int) -> pd.Series:
-        """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positives."""
-        if len(counts) <= k:
-            return counts
-        cut = counts.nlargest(k + 1).iloc[-1]
-        reduced = counts - cut
-        return reduced[reduced > 0]
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        running = pd.Series(dtype="int64")
-        for pdf in batches:
-            running = running.add(pdf[col].value_counts(), fill_value=0)
-            if len(running) > 4 * k:
-                running = _reduce(running, k)
-        running = _reduce(running, k)
-        yield pd.DataFrame({"value": running.index.astype(str),
-                            "estimate": running.values.astype("int64")})
-
-    partial = df.select(col).filter(F.col(col).isNotNull()).mapInPandas(
-        summarise, "value string, estimate long")
-    return partial.groupBy("value").agg(F.sum("estimate").alias("estimate"))
-
-
 def heavy_hitters(df: DataFrame, col: str, share: float, error: float) -> DataFrame:
     """Values holding at least ``share`` of the non-NULL rows, with estimated counts.
 
-    Uses ``k = ceil(2 / error)`` counters, so estimates are at most ``error / 2`` of
-    the rows below the truth; values whose estimate reaches ``share - error / 2`` are
-    reported. Every value at or above ``share`` is therefore reported, and none below
-    ``share - error``. Returns ``value``, ``estimate``, ``rows`` (the exact N) and
-    ``share`` (estimate / N).
+    Spark's frequent-items sketch tracks a bounded number of values per task, so a key with
+    billions of values costs no more than one with a few. Its estimates are never below the
+    true count, and with ``8 / error`` values tracked they are less than ``error / 2`` of the
+    rows above it. Every value at or above ``share`` is therefore reported, and none below
+    ``share - error``. Returns ``value``, ``estimate``, ``rows`` (the exact number of
+    non-NULL rows) and ``share`` (estimate / rows).
     """
-    k = int(-(-2 // error))
-    total = df.filter(F.col(col).isNotNull()).agg(F.count(F.lit(1))).scalar()
-    found = misra_gries(df, col, k)
-    return (found.filter(F.col("estimate") >= (share - error / 2) * total)
-            .select("value", F.col("estimate").cast("double").alias("estimate"),
-                    total.alias("rows"),
-                    (F.col("estimate") / total).alias("share")))
+    most_reported = math.ceil(1 / (share - error))
+    tracked = max(math.ceil(8 / error), most_reported)
+    found = df.filter(F.col(col).isNotNull()).agg(
+        F.expr(f"approx_top_k(`{col}`, {most_reported}, {tracked})").alias("top"),
+        F.count(F.lit(1)).alias("rows"))
+    return (found.select("rows", F.inline("top"))
+            .filter(F.col("count") >= share * F.col("rows"))
+            .select(F.col("item").alias("value"), F.col("count").cast("double").alias("estimate"),
+                    "rows", (F.col("count") / F.col("rows")).alias("share")))

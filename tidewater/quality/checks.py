@@ -17,18 +17,25 @@ WARN_AFTER_HOURS = 24
 ERROR_AFTER_HOURS = 48
 
 
+def repeated_keys(counts: DataFrame, model: str, column: str) -> DataFrame:
+    """The keys of ``counts`` (``column`` and its ``occurrences``) that occur more than once."""
+    return (counts.filter(F.col("occurrences") > 1)
+            .select(F.lit(model).alias("model"), F.lit(column).alias("key_column"),
+                    F.col(column).alias("key_value"), "occurrences"))
+
+
 def check_unique(df: DataFrame, model: str, column: str) -> DataFrame:
     """Non-NULL values of ``column`` occurring in more than one row."""
-    return (df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("occurrences"))
-            .filter(F.col("occurrences") > 1)
-            .select(F.lit(model).alias("model"), F.lit(column).alias("key_column"),
-                    "key_value", "occurrences"))
+    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
+    return repeated_keys(counts, model, column)
 
 
 def count_nulls(df: DataFrame, model: str, column: str) -> DataFrame:
-    """One row: how many rows have ``column`` NULL."""
-    return df.agg(F.count_if(F.col(column).isNull()).cast("bigint").alias("null_rows")).select(
+    """One row: how many rows have ``column`` NULL.
+
+    The rows are filtered before they are counted, so the condition reaches the scan.
+    """
+    return df.filter(F.col(column).isNull()).agg(F.count(F.lit(1)).alias("null_rows")).select(
         F.lit(model).alias("model"), F.lit(column).alias("key_column"), "null_rows")
 
 
@@ -76,10 +83,16 @@ def source_freshness(tables: Mapping[str, DataFrame], now: str) -> DataFrame:
 
 
 def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: total rows, distinct rows over all columns, and exact repeats."""
+    """Per table: total rows, distinct rows over all columns, and exact repeats.
+
+    Rows are grouped by a 256-bit digest of their values, written as a JSON list so that NULL
+    differs from any text and no two rows run together; documents never cross the shuffle.
+    """
     parts = []
     for name, df in tables.items():
-        grouped = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+        values = F.to_json(F.array(*[F.col(f"`{c}`").cast("string") for c in df.columns]))
+        digests = df.select(F.unhex(F.sha2(values, 256)).alias("_row"))
+        grouped = digests.groupBy("_row").agg(F.count(F.lit(1)).alias("_n"))
         parts.append(grouped.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
                                  F.count(F.lit(1)).alias("distinct_rows"))
                      .select(F.lit(name).alias("source_table"), "total_rows", "distinct_rows"))

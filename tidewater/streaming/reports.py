@@ -90,15 +90,14 @@ def start_shipment_latest_status(shipments: DataFrame, output: str, checkpoint:
                                  compact_every: int = 10) -> StreamingQuery:
     """Upsert every shipment's newest version into a table keyed by shipment id.
 
-    Only versions newer than the stored one leave the state operator; the sink appends
-    them and periodically compacts them into a base snapshot (see
-    :func:`tidewater.streaming.sinks.upsert_changes`).
+    A streaming aggregate keeps each shipment's newest version and hands on those that a
+    batch touched; the sink appends them and periodically compacts them into a base snapshot
+    (see :func:`tidewater.streaming.sinks.upsert_changes`).
     """
-    fact = fact_shipment(shipments)
-    changes = latest_version_changes(fact, "shipment_id", DAY,
-                                     ["order_id", "latest_status", "delivered_at", "carrier"])
+    fields = [DAY, "order_id", "latest_status", "delivered_at", "carrier"]
+    newest = fact_shipment(shipments).groupBy("shipment_id").agg(F.max(F.struct(*fields)).alias("_v"))
     sink = upsert_changes(output, "shipment_id", DAY, compact_every)
-    writer = (changes.filter(F.col(SIGN) == 1).drop(SIGN).writeStream
+    writer = (newest.select("shipment_id", "_v.*").writeStream.outputMode("update")
               .foreachBatch(sink).option("checkpointLocation", checkpoint))
     return _trigger(writer, once, interval).start()
 
