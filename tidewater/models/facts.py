@@ -74,10 +74,14 @@ def shipment_status(delivery: Column | str = "delivery_datetime",
 
 def fact_shipment(shipments: DataFrame) -> DataFrame:
     """One row per shipment export row with its derived status, delivery time, carrier."""
-    parsed = shipment_fields(shipments)
-    return parsed.select(
-        F.col("_id").alias("shipment_id"), F.col("_order").alias("order_id"),
-        shipment_status().alias("latest_status"),
+    return fact_shipment_from_ods(
+        shipment_fields(shipments).withColumnsRenamed({"_id": "shipment_id", "_order": "order_id"}))
+
+
+def fact_shipment_from_ods(shipments: DataFrame) -> DataFrame:
+    """:func:`fact_shipment` from cleansed shipments, whose documents are parsed already."""
+    return shipments.select(
+        "shipment_id", "order_id", shipment_status().alias("latest_status"),
         F.col("delivery_datetime").alias("delivered_at"),
         F.col("provider_name").alias("carrier"), "ingest_date")
 
@@ -88,7 +92,11 @@ def fact_shipment_current(shipments: DataFrame) -> DataFrame:
 
 def fact_marketing_spend(sheet: DataFrame) -> DataFrame:
     """One row per reported sheet cell, with a placeholder ``clicks`` column."""
-    cells = spend_cells(sheet)
+    return fact_marketing_spend_from_ods(spend_cells(sheet))
+
+
+def fact_marketing_spend_from_ods(cells: DataFrame) -> DataFrame:
+    """:func:`fact_marketing_spend` from the cleansed sheet cells."""
     return cells.select(F.col("spend_date").alias("date"), "channel",
                         F.col("spend_amount").alias("spend_try"),
                         F.lit(None).cast("bigint").alias("clicks"))

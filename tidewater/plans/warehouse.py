@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewater.models import dimensions, facts, marts, ods
 from tidewater.plans.incremental import refresh_incremental
-from tidewater.sources.sinks import (clustered_write, full_refresh, merge_upsert, publish_view,
+from tidewater.sources.sinks import (clustered_write, merge_upsert, publish_view,
                                      read_current_version, write_new_version)
 from tidewater.tables import STAGE_TABLES, read_table
 
@@ -97,53 +97,56 @@ def refresh_dim_subscription(subscriptions: DataFrame, target: str) -> DataFrame
         if mark is not None:
             batch = subscriptions.filter(F.col("ingest_date") > F.lit(mark))
     merged = merge_upsert(current, dimensions.subscription_rows(batch), "subscription_id")
-    return write_new_version(merged, target)
+    return write_new_version(merged, target, ("subscription_id", "customer_id"))
 
 
 def refresh_warehouse(spark: SparkSession, stage_root: str, warehouse_root: str,
                       as_of: str, price: int = marts.DEFAULT_PRICE) -> DataFrame:
-    """Refresh every layer below ``warehouse_root`` and return the published KPI row."""
+    """Refresh every layer below ``warehouse_root`` and return the published KPI row.
+
+    Every document is parsed once: an order's in its fact, a shipment's for the ODS table that
+    the shipment fact is then built from. What needs no parsed document is built beside the
+    ODS tables, from the stage tables, instead of waiting for them.
+    """
     root = warehouse_root.rstrip("/")
     src = load_sources(spark, stage_root)
     customer_inputs = [src[n] for n in ("users", "shop_orders", "subscriptions", "addresses",
                                         "cities", "states", "countries", "neighborhoods")]
-    spend_current = facts.marketing_spend_current(src["marketing_spend"])
 
-    # Stage tables to ODS, dimensions and facts: all independent of each other.
+    def store(df: DataFrame, name: str, *cluster_by: str) -> None:
+        clustered_write(df, f"{root}/{name}", cluster_by)
+
     built = run_together({
         "ods": lambda: refresh_ods(spark, stage_root, f"{root}/ods"),
-        "ods_marketing_spend": lambda: full_refresh(ods.ods_marketing_spend(src["marketing_spend"]),
-                                                    f"{root}/ods/ods_marketing_spend"),
-        "dim_customer": lambda: clustered_write(dimensions.dim_customer_current(*customer_inputs),
-                                                f"{root}/dim/dim_customer",
-                                                ["customer_id", "city_name", "state_name"]),
+        "ods_marketing_spend": lambda: store(ods.ods_marketing_spend(src["marketing_spend"]),
+                                             "ods/ods_marketing_spend", "channel", "spend_date"),
+        "dim_customer": lambda: store(dimensions.dim_customer_current(*customer_inputs),
+                                      "dim/dim_customer", "customer_id", "city_name", "state_name"),
         "dim_subscription": lambda: refresh_dim_subscription(src["subscriptions"],
                                                              f"{root}/dim/dim_subscription"),
         "fact_order": lambda: refresh_incremental(src["shop_orders"], facts.fact_order,
                                                   f"{root}/fact/fact_order",
                                                   cluster_by=("order_date", "order_id", "customer_id")),
-        "fact_shipment": lambda: refresh_incremental(src["shipments"], facts.fact_shipment,
-                                                     f"{root}/fact/fact_shipment",
-                                                     cluster_by=("shipment_id", "order_id", "latest_status")),
-        "fact_marketing_spend": lambda: full_refresh(facts.fact_marketing_spend(src["marketing_spend"]),
-                                                     f"{root}/fact/fact_marketing_spend"),
-        "marketing_spend_current": lambda: full_refresh(spend_current,
-                                                        f"{root}/fact/marketing_spend_current"),
+        "marketing_spend_current": lambda: store(facts.marketing_spend_current(src["marketing_spend"]),
+                                                 "fact/marketing_spend_current", "spend_date", "channel"),
     })
     dim_sub = built["dim_subscription"]
 
-    # Marts, from the stored dimension and facts.
-    fact_order = spark.read.parquet(f"{root}/fact/fact_order")
+    shipments, spend_cells, fact_order = (spark.read.parquet(f"{root}/{name}") for name in (
+        "ods/ods_shipments", "ods/ods_marketing_spend", "fact/fact_order"))
     run_together({
-        "mart_revenue_daily": lambda: full_refresh(marts.mart_revenue_daily(fact_order),
-                                                   f"{root}/mart/mart_revenue_daily"),
-        "mart_subscriptions_daily": lambda: full_refresh(marts.mart_subscriptions_daily(dim_sub, as_of),
-                                                         f"{root}/mart/mart_subscriptions_daily"),
+        "fact_shipment": lambda: refresh_incremental(shipments, facts.fact_shipment_from_ods,
+                                                     f"{root}/fact/fact_shipment",
+                                                     cluster_by=("shipment_id", "order_id", "latest_status")),
+        "fact_marketing_spend": lambda: store(facts.fact_marketing_spend_from_ods(spend_cells),
+                                              "fact/fact_marketing_spend", "date", "channel"),
+        "mart_revenue_daily": lambda: store(marts.mart_revenue_daily(fact_order), "mart/mart_revenue_daily", "date"),
+        "mart_subscriptions_daily": lambda: store(marts.mart_subscriptions_daily(dim_sub, as_of),
+                                                  "mart/mart_subscriptions_daily", "date"),
     })
     subs_daily = spark.read.parquet(f"{root}/mart/mart_subscriptions_daily")
     spend = spark.read.parquet(f"{root}/fact/marketing_spend_current")
-    full_refresh(marts.mart_acquisition_efficiency(spend, subs_daily),
-                 f"{root}/mart/mart_acquisition_efficiency")
+    store(marts.mart_acquisition_efficiency(spend, subs_daily), "mart/mart_acquisition_efficiency", "date")
     acquisition = spark.read.parquet(f"{root}/mart/mart_acquisition_efficiency")
     kpis = marts.mart_kpis_latest(dim_sub, subs_daily, acquisition, as_of, price)
     return publish_view(kpis, "mart_kpis_latest")

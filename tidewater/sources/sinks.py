@@ -141,8 +141,8 @@ def read_current_version(spark: SparkSession, target: str) -> DataFrame | None:
     return table.filter(F.col(VERSION) == F.lit(newest)).drop(VERSION)
 
 
-def write_new_version(df: DataFrame, target: str) -> DataFrame:
-    """Append ``df`` as the next version of ``target`` and return that version.
+def write_new_version(df: DataFrame, target: str, cluster_by: Sequence[str] = ()) -> DataFrame:
+    """Append ``df``, arranged by ``cluster_by``, as the next version of ``target``; return that version.
 
     The version is noted as committed after its write has ended. One that a stopped job left
     half-written is never read, and its number is not used again.
@@ -151,6 +151,8 @@ def write_new_version(df: DataFrame, target: str) -> DataFrame:
     table = read_if_exists(spark, target)
     newest = table.agg(F.max(VERSION)).collect()[0][0] if table is not None else None
     version = 1 if newest is None else newest + 1
+    if cluster_by:
+        df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
     df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(target)
     spark.range(1).select(F.lit(version).alias(VERSION)).coalesce(1).write.mode("append").parquet(f"{target}/{COMMITTED}")
     return spark.read.parquet(target).filter(F.col(VERSION) == F.lit(version)).drop(VERSION)
