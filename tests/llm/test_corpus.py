@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -180,7 +181,8 @@ def test_masking_leaves_the_rest_as_it_is(spark, odd):
     assert sorted(map(str, personal_data.mask_personal_data(odd).collect())) == sorted(map(str, odd.collect()))
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 20])
+def test_near_duplicates_equal_all_pairs(spark, block):
     draw = np.random.default_rng(5)
     texts = []
     for group in range(12):
@@ -191,6 +193,10 @@ def test_near_duplicates_equal_all_pairs(spark):
                 copy[at] = "changed"
             texts.append(" ".join(copy))
     texts += ODD
+    # A form filled in by many: all share most words, few pairs are similar enough.
+    form = prose(77, 150)
+    filled = [f"{form} {prose(900 + i, 32)}" for i in range(60)]
+    texts += filled + [text[:-9] + " changed" for text in filled[::3]]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
     def shingles(text):
@@ -203,11 +209,29 @@ def test_near_duplicates_equal_all_pairs(spark):
     for _ in texts:
         for a, b in links:
             smallest[a] = smallest[b] = min(smallest[a], smallest[b])
-    for row in near_duplicates.group_near_duplicates(docs, words=2).collect():
+    for row in near_duplicates.group_near_duplicates(docs, words=2, block=block).collect():
         assert (row.n_shingles, row.component_id, row.kept) == (
             len(sets[row.doc_id]), smallest[row.doc_id], row.doc_id == smallest[row.doc_id])
 
 
+def test_no_partner_is_left_out_when_components_merge_between_passes():
+    draw = np.random.default_rng(3)
+    count = 60
+    registers = np.tile(draw.integers(0, 1 << 15, near_duplicates.REGISTERS), (count, 1))
+    for row in registers:
+        row[draw.integers(0, near_duplicates.REGISTERS, 20)] = draw.integers(0, 1 << 15, 20)
+    component, seen, tried, upto, more = np.arange(count), set(), 0, 8, True
+    while more:
+        rows = pa.table({"part": [0] * count, "origin": range(count), "component": component, "rep": range(count),
+                         "n_shingles": [100] * count, "registers": [r.astype(np.uint16).tobytes() for r in registers]})
+        one, other, more = near_duplicates.unconnected_pairs(rows, 80, tried, upto)
+        assert len(one) <= count * (upto - tried)
+        seen |= set(zip(one.tolist(), other.tolist()))
+        component = np.arange(count) // 2 * 2  # neighbours are found to be linked
+        tried, upto = upto, 5 * upto
+    assert {(a, b) for a, b in combinations(range(count), 2) if a // 2 != b // 2} <= seen
+
+
 def test_near_duplicates_of_odd_rows(odd, none):
     kept = near_duplicates.drop_near_duplicates(odd)
     assert kept.columns == odd.columns

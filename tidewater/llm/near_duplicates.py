@@ -6,9 +6,11 @@
    one. Registers that no shingle picks are filled by hashing the shingles anew.
 3. Bands of six registers put representatives into buckets. A pair at similarity 0.8 shares
    no bucket with a probability of 3 in a million.
-4. Each bucket's members are compared with its smallest id, and then, where a bucket still
-   holds documents that nothing connects, with their neighbours in the order of their
-   registers. Work so grows with the members, not with their pairs.
+4. Each bucket's members are compared with its smallest id. Where that leaves a bucket with
+   documents that nothing connects, their registers are compared with each other within
+   tasks, a large bucket being spread over many. Only pairs that look similar leave a task,
+   each document's likeliest first; the next ones follow in further passes if the
+   documents are still apart, until no such pair is left.
 5. A pair whose similarity, estimated from the registers and corrected for chance collisions,
    is clearly too low is dropped; the others are checked on the whole sets.
 """
@@ -38,8 +40,12 @@ COLLISION = 2.0 ** -11
 #: Standard errors by which an estimate may fall short of the wanted similarity.
 TOLERANCE = 5.0
 
-#: Neighbours before a document that it is compared with in a bucket not yet connected.
-NEIGHBOURS = 8
+#: Members of a bucket that are compared with as many others in one place.
+BLOCK = 512
+
+#: Likeliest partners of a document in a bucket that the first pass tries; each pass tries
+#: so many times as many as all before it.
+FIRST_PARTNERS, GROWTH = 8, 4
 
 #: Ids that may be sent to every task instead of moving texts to them; 16 MB.
 SENT_IDS = 2_000_000
@@ -137,10 +143,15 @@ def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if few else ids, "doc_id", how)
 
 
+def _least_equal(percent: int) -> float:
+    """Share of equal registers, corrected for chance, below which a pair is clearly too far apart."""
+    wanted = percent / 100
+    return wanted - TOLERANCE * (wanted * (1 - wanted) / REGISTERS) ** 0.5
+
+
 def _similar_enough(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` that sizes and registers do not rule out."""
-    wanted = percent / 100
-    least = wanted - TOLERANCE * (wanted * (1 - wanted) / REGISTERS) ** 0.5
+    least = _least_equal(percent)
 
     def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -173,40 +184,87 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             .filter(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b"))
 
 
-def _neighbours(members: DataFrame) -> DataFrame:
-    """Pairs of unconnected members within :data:`NEIGHBOURS` places of each other in a bucket.
+def unconnected_pairs(rows: pa.Table, percent: int, tried: int, upto: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Likely pairs among the members of one block, or between those of two.
 
-    Members are in the order of their registers, taken from a place that depends on the
-    bucket. The rows are cut by range of bucket and order, so a very full bucket is spread
-    over many tasks.
+    ``rows`` has ``part``, ``origin`` (the component before the first pass), ``component``
+    (that of now), ``rep``, ``n_shingles`` and ``registers``. A member's partners are those of
+    another origin, likeliest first, an order that no pass changes. Those at places ``tried``
+    to ``upto`` are returned if they are still apart, and whether any later ones are.
+    """
+    part, origin, component, rep, size = (
+        rows.column(c).to_numpy() for c in ("part", "origin", "component", "rep", "n_shingles"))
+    codes = np.frombuffer(b"".join(rows.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+    across = len(part) > 0 and part.min() != part.max()
+    least = _least_equal(percent) * (1 - COLLISION) + COLLISION
+    left, right, more = [], [], False
+    for i in range(len(rep)):
+        fit = ((origin != origin[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
+        fit &= part > part[i] if across else rep > rep[i]
+        others = np.flatnonzero(fit)
+        if not len(others):
+            continue
+        same = (codes[others] == codes[i]).mean(axis=1)
+        near, same = others[same >= least], same[same >= least]
+        ordered = near[np.lexsort((rep[near], -same))]
+        apart = component[ordered] != component[i]
+        more |= bool(apart[upto:].any())
+        right.append(rep[ordered[tried:upto][apart[tried:upto]]])
+        left.append(np.full(len(right[-1]), rep[i]))
+    one, other = (np.concatenate(side) if side else np.empty(0, np.int64) for side in (left, right))
+    return np.minimum(one, other), np.maximum(one, other), more
+
+
+def _unconnected(members: DataFrame, percent: int, tried: int, upto: int, block: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of :func:`unconnected_pairs` in all buckets; a row of NULLs says that more are left.
+
+    A bucket of more than ``block`` members is cut into parts, and every two parts meet in a
+    place of their own, so no task holds a bucket.
     """
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.empty((3, 0), np.int64)
+    parts = F.ceil(F.col("members") / block).cast("int")
+    cut = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("rep"), "parts").cast("int"))
+    met = cut.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    place = [F.col("bucket"), F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")]
+    columns = ["part", "origin", "component", "rep", "n_shingles", "registers"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def found(rows: pa.Table, mixed: bool) -> Iterator[pa.RecordBatch]:
+            if rows.num_rows > 1 and (not mixed or len(rows.column("part").unique()) > 1):
+                a, b, more = unconnected_pairs(rows, percent, tried, upto)
+                if len(a) or more:
+                    left = [None] * more
+                    yield pa.RecordBatch.from_pydict({"a": pa.array([*a.tolist(), *left], pa.int64()),
+                                                      "b": pa.array([*b.tolist(), *left], pa.int64())})
+
+        held, place_held = [], None
         for batch in batches:
-            rows = np.hstack([kept, np.stack([batch.column(i).to_numpy() for i in range(3)])])
-            new = np.arange(rows.shape[1]) >= kept.shape[1]
-            for step in range(1, NEIGHBOURS + 1):
-                one, other = rows[:, :-step], rows[:, step:]
-                fit = (one[0] == other[0]) & (one[1] != other[1]) & new[step:]
-                yield pa.RecordBatch.from_pydict({"a": np.minimum(one[2], other[2])[fit],
-                                                  "b": np.maximum(one[2], other[2])[fit]})
-            kept = rows[:, -NEIGHBOURS:]
-
-    order = ["bucket", "following", "rep"]
-    start = 2 * F.pmod("bucket", F.lit(REGISTERS - 8)) + 1
-    return (members.withColumn("following", F.substring("registers", start, F.lit(16))).drop("registers")
-            .repartitionByRange(*order).sortWithinPartitions(*order)
-            .select("bucket", "component", "rep").mapInArrow(pair, "a long, b long").distinct())
-
-
-def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+            keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
+            starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(starts, starts[1:]):
+                if start == end:
+                    continue
+                here = tuple(keys[:, start].tolist())
+                if held and here != place_held:
+                    yield from found(pa.Table.from_batches(held), place_held[1] != place_held[2])
+                    held = []
+                place_held = here
+                held.append(batch.slice(start, end - start))
+        if held:
+            yield from found(pa.Table.from_batches(held), place_held[1] != place_held[2])
+
+    return (met.select(*place, *columns).repartition("bucket", "low", "high")
+            .sortWithinPartitions("bucket", "low", "high").mapInArrow(compare, "a long, b long").distinct())
+
+
+def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
     Documents are linked if the Jaccard similarity of their sets of ``words``-word shingles
     is ``percent`` % or more; ``component_id`` is the smallest id that links lead to, and
     its document is the one ``kept``. A text that is NULL, empty or without words is linked
     with nothing. Repeated rows share their result; rows without an id take that of an equal
-    text and are never kept in place of it. Other columns are ignored.
+    text and are never kept in place of it. Other columns are ignored. ``block`` is how many
+    members of a bucket are compared with as many others in one place.
     """
     sketches = _written(sketch_documents(docs, words), "sketches")
     classes = _written(
@@ -221,19 +279,31 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
               .filter("members > 1"))
     members = _written(bands.join(shared, "bucket"), "buckets")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        likely = _written(_similar_enough(pairs, classes, percent), "candidates")
-        return _written(_confirmed(likely, docs, words, percent), "links")
-
-    links = linked(members.filter("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct())
+    first = members.filter("rep != hub").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
+    likely = _written(_similar_enough(first, classes, percent), "candidates")
+    links = _written(_confirmed(likely, docs, words, percent), "links")
     components = connected_components(links, "a", "b")
-    placed = (members.filter("members > 2").join(components, members["rep"] == components["node"], "left")
-              .select("bucket", "rep", F.coalesce("component", "rep").alias("component")))
-    apart = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("bucket"))
-    more = linked(_neighbours(placed.join(apart, "bucket").join(classes.select("rep", "registers"), "rep")))
-    if not more.isEmpty():
-        components = connected_components(links.union(more), "a", "b")
+
+    def still_apart(rows: DataFrame) -> DataFrame:
+        """Members of the buckets that hold several components, with the ``component`` of now."""
+        placed = (rows.join(components, rows["rep"] == components["node"], "left")
+                  .select(*rows.columns, F.coalesce("component", "rep").alias("component")))
+        several = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .filter("low < high").select("bucket"))
+        return placed.join(several, "bucket")
+
+    unconnected = _written(still_apart(members.filter("members > 2 AND rep != hub").select("bucket", "members", "rep"))
+                           .withColumnRenamed("component", "origin"), "unconnected")
+    tried, upto, more = 0, FIRST_PARTNERS, True
+    while more:
+        sketched = still_apart(unconnected).join(classes.select("rep", "n_shingles", "registers"), "rep")
+        found = _written(_unconnected(sketched, percent, tried, upto, block), "candidates")
+        more = not found.filter("a IS NULL").isEmpty()
+        new = _written(_confirmed(found.filter("a IS NOT NULL"), docs, words, percent), "links")
+        if not new.isEmpty():
+            links = links.union(new)
+            components = connected_components(links, "a", "b")
+        tried, upto = upto, upto * (1 + GROWTH)
 
     by_class = classes.join(components, classes["rep"] == components["node"], "left").select(
         "class", F.coalesce("component", "rep").alias("component"))
