@@ -214,22 +214,18 @@ def test_near_duplicates_equal_all_pairs(spark, block):
             len(sets[row.doc_id]), smallest[row.doc_id], row.doc_id == smallest[row.doc_id])
 
 
-def test_no_partner_is_left_out_when_components_merge_between_passes():
+def test_linked_groups_equal_all_pairs():
     draw = np.random.default_rng(3)
-    count = 60
-    registers = np.tile(draw.integers(0, 1 << 15, near_duplicates.REGISTERS), (count, 1))
-    for row in registers:
-        row[draw.integers(0, near_duplicates.REGISTERS, 20)] = draw.integers(0, 1 << 15, 20)
-    component, seen, tried, upto, more = np.arange(count), set(), 0, 8, True
-    while more:
-        rows = pa.table({"part": [0] * count, "origin": range(count), "component": component, "rep": range(count),
-                         "n_shingles": [100] * count, "registers": [r.astype(np.uint16).tobytes() for r in registers]})
-        one, other, more = near_duplicates.unconnected_pairs(rows, 80, tried, upto)
-        assert len(one) <= count * (upto - tried)
-        seen |= set(zip(one.tolist(), other.tolist()))
-        component = np.arange(count) // 2 * 2  # neighbours are found to be linked
-        tried, upto = upto, 5 * upto
-    assert {(a, b) for a, b in combinations(range(count), 2) if a // 2 != b // 2} <= seen
+    sets = [np.unique(np.concatenate([draw.integers(0, 3000, 60), np.arange(g * 9, g * 9 + 600)]))
+            for g in draw.integers(0, 200, 80)] + [np.array([5])]
+    first = np.arange(len(sets))
+    same = {(a, b): len(np.intersect1d(sets[a], sets[b])) for a, b in combinations(range(len(sets)), 2)}
+    links = [(a, b) for (a, b), n in same.items() if 100 * n >= 80 * (len(sets[a]) + len(sets[b]) - n)]
+    for _ in sets:
+        for a, b in links:
+            first[a] = first[b] = min(first[a], first[b])
+    assert near_duplicates.linked_groups(sets, 80).tolist() == first.tolist()
+    assert 2 < len(set(first.tolist())) < len(sets)
 
 
 def test_near_duplicates_of_odd_rows(odd, none):

@@ -6,24 +6,24 @@
    one. Registers that no shingle picks are filled by hashing the shingles anew.
 3. Bands of six registers put representatives into buckets. A pair at similarity 0.8 shares
    no bucket with a probability of 3 in a million.
-4. Each bucket's members are compared with its smallest id. Where that leaves a bucket with
-   documents that nothing connects, their registers are compared with each other within
-   tasks, a large bucket being spread over many. Only pairs that look similar leave a task,
-   each document's likeliest first; the next ones follow in further passes if the
-   documents are still apart, until no such pair is left.
+4. Each bucket's members are compared with its smallest id.
 5. A pair whose similarity, estimated from the registers and corrected for chance collisions,
    is clearly too low is dropped; the others are checked on the whole sets.
+6. Where that leaves a bucket with documents that nothing connects, all its members are
+   compared with each other within tasks: by registers, and those that resemble another
+   one by their whole sets. A large bucket is spread over many tasks, and a task returns at
+   most one row per member, never the pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.llm.texts import TextFunction, map_texts
@@ -40,12 +40,8 @@ COLLISION = 2.0 ** -11
 #: Standard errors by which an estimate may fall short of the wanted similarity.
 TOLERANCE = 5.0
 
-#: Members of a bucket that are compared with as many others in one place.
-BLOCK = 512
-
-#: Likeliest partners of a document in a bucket that the first pass tries; each pass tries
-#: so many times as many as all before it.
-FIRST_PARTNERS, GROWTH = 8, 4
+#: Members of a bucket, and shingles of all of them, that are compared in one place with as many others.
+BLOCK, BLOCK_SHINGLES = 2048, 1_000_000
 
 #: Ids that may be sent to every task instead of moving texts to them; 16 MB.
 SENT_IDS = 2_000_000
@@ -169,14 +165,19 @@ def _similar_enough(pairs: DataFrame, classes: DataFrame, percent: int) -> DataF
             .mapInArrow(estimate, "a long, b long"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs whose full sets are similar enough. Only texts that occur in a pair are read again."""
+def _shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``doc_id`` and ``shingles`` of the documents named in ``ids``; only their texts are read again."""
     def start() -> TextFunction:
         return lambda texts: {"shingles": [shingle_hashes(text, words).view(np.int64) for text in texts]}
 
-    wanted = _written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
-    sets = _written(map_texts(_with_ids(docs.select("doc_id", "text"), wanted, "left_semi"),
+    wanted = _written(ids.distinct(), "compared")
+    return _written(map_texts(_with_ids(docs.select("doc_id", "text"), wanted, "left_semi"),
                               "shingles array<long>", start), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs whose full sets are similar enough."""
+    sets = _shingle_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")), words)
     one, other = (sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"s_{side}")) for side in "ab")
     common = F.size(F.array_intersect("s_a", "s_b"))
     return (pairs.join(one, "a").join(other, "b")
@@ -184,76 +185,113 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
             .filter(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b"))
 
 
-def unconnected_pairs(rows: pa.Table, percent: int, tried: int, upto: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Likely pairs among the members of one block, or between those of two.
+def _meet(members: DataFrame, parts: Column, compare: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``compare`` of all members of each bucket, so that any two of them meet.
 
-    ``rows`` has ``part``, ``origin`` (the component before the first pass), ``component``
-    (that of now), ``rep``, ``n_shingles`` and ``registers``. A member's partners are those of
-    another origin, likeliest first, an order that no pass changes. Those at places ``tried``
-    to ``upto`` are returned if they are still apart, and whether any later ones are.
-    """
-    part, origin, component, rep, size = (
-        rows.column(c).to_numpy() for c in ("part", "origin", "component", "rep", "n_shingles"))
-    codes = np.frombuffer(b"".join(rows.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
-    across = len(part) > 0 and part.min() != part.max()
-    least = _least_equal(percent) * (1 - COLLISION) + COLLISION
-    left, right, more = [], [], False
-    for i in range(len(rep)):
-        fit = ((origin != origin[i]) & (100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])))
-        fit &= part > part[i] if across else rep > rep[i]
-        others = np.flatnonzero(fit)
-        if not len(others):
-            continue
-        same = (codes[others] == codes[i]).mean(axis=1)
-        near, same = others[same >= least], same[same >= least]
-        ordered = near[np.lexsort((rep[near], -same))]
-        apart = component[ordered] != component[i]
-        more |= bool(apart[upto:].any())
-        right.append(rep[ordered[tried:upto][apart[tried:upto]]])
-        left.append(np.full(len(right[-1]), rep[i]))
-    one, other = (np.concatenate(side) if side else np.empty(0, np.int64) for side in (left, right))
-    return np.minimum(one, other), np.maximum(one, other), more
-
-
-def _unconnected(members: DataFrame, percent: int, tried: int, upto: int, block: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of :func:`unconnected_pairs` in all buckets; a row of NULLs says that more are left.
-
-    A bucket of more than ``block`` members is cut into parts, and every two parts meet in a
-    place of their own, so no task holds a bucket.
+    A bucket is cut into so many ``parts``, and every two parts meet in a place of their own.
     """
-    parts = F.ceil(F.col("members") / block).cast("int")
-    cut = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("rep"), "parts").cast("int"))
-    met = cut.withColumn("met", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    place = [F.col("bucket"), F.least("part", "met").alias("low"), F.greatest("part", "met").alias("high")]
-    columns = ["part", "origin", "component", "rep", "n_shingles", "registers"]
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found(rows: pa.Table, mixed: bool) -> Iterator[pa.RecordBatch]:
-            if rows.num_rows > 1 and (not mixed or len(rows.column("part").unique()) > 1):
-                a, b, more = unconnected_pairs(rows, percent, tried, upto)
-                if len(a) or more:
-                    left = [None] * more
-                    yield pa.RecordBatch.from_pydict({"a": pa.array([*a.tolist(), *left], pa.int64()),
-                                                      "b": pa.array([*b.tolist(), *left], pa.int64())})
-
-        held, place_held = [], None
+    part = F.pmod(F.xxhash64("rep"), "_parts").cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("_parts") - 1), lambda i: (i != F.col("_part")) | (F.col("_parts") == 1))
+    place = ["bucket", "_low", "_high"]
+    rows = (members.withColumn("_parts", parts.cast("int")).withColumn("_part", part)
+            .withColumn("_met", F.explode(others))
+            .select("bucket", F.least("_part", "_met").alias("_low"), F.greatest("_part", "_met").alias("_high"),
+                    *(c for c in members.columns if c != "bucket")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, held_place = [], None
         for batch in batches:
             keys = np.stack([batch.column(i).to_numpy() for i in range(3)])
             starts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), batch.num_rows]
             for start, end in zip(starts, starts[1:]):
-                if start == end:
-                    continue
-                here = tuple(keys[:, start].tolist())
-                if held and here != place_held:
-                    yield from found(pa.Table.from_batches(held), place_held[1] != place_held[2])
-                    held = []
-                place_held = here
-                held.append(batch.slice(start, end - start))
+                if start < end:
+                    here = tuple(keys[:, start].tolist())
+                    if held and here != held_place:
+                        yield from compare(pa.Table.from_batches(held)).to_batches()
+                        held = []
+                    held_place = here
+                    held.append(batch.slice(start, end - start))
         if held:
-            yield from found(pa.Table.from_batches(held), place_held[1] != place_held[2])
+            yield from compare(pa.Table.from_batches(held)).to_batches()
 
-    return (met.select(*place, *columns).repartition("bucket", "low", "high")
-            .sortWithinPartitions("bucket", "low", "high").mapInArrow(compare, "a long, b long").distinct())
+    return rows.repartition(*place).sortWithinPartitions(*place).mapInArrow(run, schema)
+
+
+def resembling(component: np.ndarray, size: np.ndarray, codes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sizes and registers let each member be similar to one of another component.
+
+    Two members that are already known to resemble others need no comparison.
+    """
+    least = _least_equal(percent) * (1 - COLLISION) + COLLISION
+    found = np.zeros(len(size), bool)
+    for i in range(len(size) - 1):
+        fit = (component[i + 1:] != component[i]) & (
+            100 * np.minimum(size[i + 1:], size[i]) >= percent * np.maximum(size[i + 1:], size[i]))
+        others = np.flatnonzero(fit & ~found[i + 1:] if found[i] else fit) + i + 1
+        if len(others):
+            near = others[(codes[others] == codes[i]).mean(axis=1) >= least]
+            found[near] = True
+            found[i] |= len(near) > 0
+    return found
+
+
+def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first one that links at ``percent`` % similarity lead to.
+
+    The sizes of all intersections are products of a matrix of sets by shingles, taken some
+    shingles at a time; a shingle of one set alone does not count.
+    """
+    count, width = len(sets), 1024
+    sizes = np.fromiter(map(len, sets), np.int64, count)
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner, shared = np.repeat(np.arange(count), sizes), times > 1
+    column = (np.cumsum(shared) - 1)[shingle]
+    order = np.flatnonzero(shared[shingle])
+    order = order[np.argsort(column[order], kind="stable")]
+    common = np.zeros((count, count), np.float32)
+    edges = np.searchsorted(column[order], np.arange(0, shared.sum() + width, width))
+    for start, end in zip(edges, edges[1:]):
+        here = order[start:end]
+        if len(here):
+            held = np.zeros((count, width), np.float32)
+            held[owner[here], column[here] % width] = 1
+            common += held @ held.T
+    linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(linked, True)
+    first = np.full(count, -1)
+    for i in range(count):
+        if first[i] < 0:
+            reached = new = np.arange(count) == i
+            while new.any():
+                new = linked[new].any(axis=0) & ~reached
+                reached = reached | new
+            first[reached] = i
+    return first
+
+
+def _remaining_links(members: DataFrame, docs: DataFrame, words: int, percent: int, block: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all members of a bucket which links between its members connect.
+
+    ``members`` has ``bucket``, ``members``, ``rep``, ``component``, ``n_shingles``, ``registers``.
+    """
+    def resemble(rows: pa.Table) -> pa.Table:
+        component, size = (rows.column(c).to_numpy() for c in ("component", "n_shingles"))
+        codes = np.frombuffer(b"".join(rows.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        return rows.select(["bucket", "rep"]).filter(pa.array(resembling(component, size, codes, percent)))
+
+    def link(rows: pa.Table) -> pa.Table:
+        rep = rows.column("rep").to_numpy()
+        lists = rows.column("shingles").combine_chunks()
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        first = linked_groups(np.split(lists.flatten().to_numpy(), ends[:-1]), percent)
+        return pa.table({"a": rep[first], "b": rep}).filter(pa.array(first != np.arange(len(rep))))
+
+    alike = _written(_meet(members, F.ceil(F.col("members") / block), resemble, "bucket long, rep long").distinct(), "alike")
+    sets = _shingle_sets(docs, alike.select(F.col("rep").alias("doc_id")), words).withColumnRenamed("doc_id", "rep")
+    sizes = (alike.join(sets.select("rep", F.size("shingles").alias("n")), "rep").groupBy("bucket")
+             .agg(F.count(F.lit(1)).alias("members"), F.sum("n").alias("shingles_in_all")))
+    parts = F.ceil(F.greatest(F.col("members") / block, F.col("shingles_in_all") / BLOCK_SHINGLES))
+    return _meet(alike.join(sizes, "bucket").join(sets, "rep"), parts, link, "a long, b long").distinct()
 
 
 def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block: int = BLOCK) -> DataFrame:
@@ -284,26 +322,15 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bl
     links = _written(_confirmed(likely, docs, words, percent), "links")
     components = connected_components(links, "a", "b")
 
-    def still_apart(rows: DataFrame) -> DataFrame:
-        """Members of the buckets that hold several components, with the ``component`` of now."""
-        placed = (rows.join(components, rows["rep"] == components["node"], "left")
-                  .select(*rows.columns, F.coalesce("component", "rep").alias("component")))
-        several = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                   .filter("low < high").select("bucket"))
-        return placed.join(several, "bucket")
-
-    unconnected = _written(still_apart(members.filter("members > 2 AND rep != hub").select("bucket", "members", "rep"))
-                           .withColumnRenamed("component", "origin"), "unconnected")
-    tried, upto, more = 0, FIRST_PARTNERS, True
-    while more:
-        sketched = still_apart(unconnected).join(classes.select("rep", "n_shingles", "registers"), "rep")
-        found = _written(_unconnected(sketched, percent, tried, upto, block), "candidates")
-        more = not found.filter("a IS NULL").isEmpty()
-        new = _written(_confirmed(found.filter("a IS NOT NULL"), docs, words, percent), "links")
-        if not new.isEmpty():
-            links = links.union(new)
-            components = connected_components(links, "a", "b")
-        tried, upto = upto, upto * (1 + GROWTH)
+    placed = (members.filter("members > 2 AND rep != hub")
+              .join(components, members["rep"] == components["node"], "left")
+              .select("bucket", "members", "rep", F.coalesce("component", "rep").alias("component")))
+    apart = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low < high").select("bucket"))
+    unconnected = placed.join(apart, "bucket").join(classes.select("rep", "n_shingles", "registers"), "rep")
+    more = _written(_remaining_links(unconnected, docs, words, percent, block), "links")
+    if not more.isEmpty():
+        components = connected_components(links.union(more), "a", "b")
 
     by_class = classes.join(components, classes["rep"] == components["node"], "left").select(
         "class", F.coalesce("component", "rep").alias("component"))
