@@ -5,11 +5,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tidewater import jobs
 from tidewater.functions.dates import utc_date_from_text
 from tidewater.functions.documents import is_valid_json, json_text_fields, repair_document
 from tidewater.learn.regression import spend_signup_regression
-from tidewater.models.ods import ods_marketing_spend
-from tidewater.reports.operations import carrier_delivery_performance
+from tidewater.models.ods import ods_marketing_spend, shipment_fields
+from tidewater.operators.versions import latest_version
+from tidewater.reports.operations import carrier_delivery_performance, delivery_minutes
 from tidewater.reports.subscriptions import subscription_cohort_retention
 from tidewater.sources.landing import is_file_fault, land_drop
 from tidewater.sources.sinks import VERSION, read_current_version, write_new_version
@@ -89,3 +91,12 @@ def test_half_written_version_is_ignored(spark, tmp_path):
     assert read_current_version(spark, target).count() == 10
     write_new_version(spark.range(11), target)
     assert read_current_version(spark, target).count() == 11
+
+
+def test_city_delays_cover_every_timed_shipment(spark, small_dir, odd_dir):
+    for root in (small_dir, odd_dir):
+        rows = jobs.carrier_delay_by_city(spark, root).collect()
+        timed = delivery_minutes(shipment_fields(latest_version(read_table(spark, root, "shipments"))))
+        assert sum(r.shipments_timed for r in rows) == timed.filter("minutes IS NOT NULL").count()
+        assert len({(r.carrier, r.city_id) for r in rows}) == len(rows)
+        assert any(r.city_name for r in rows)

@@ -268,6 +268,16 @@ def subscribed_product_demand(spark, root):
     return subscriptions.subscribed_product_demand(_t(spark, root, "subscriptions"))
 
 
+def subscription_status_history(spark, root):
+    """Every subscription's statuses with validity dates, to report any past day as then known."""
+    return subscriptions.subscription_status_history(_t(spark, root, "subscriptions"))
+
+
+def skip_rate_monthly(spark, root, as_of=REPORTING_DATE):
+    """Per month: subscriptions active at its start and the share that skipped a delivery."""
+    return subscriptions.skip_rate_monthly(_t(spark, root, "subscriptions"), as_of)
+
+
 def upcoming_orders_by_day(spark, root, as_of=REPORTING_DATE):
     """Expected renewal orders per day from active subscriptions' next order dates."""
     return subscriptions.upcoming_orders_by_day(_t(spark, root, "subscriptions"), as_of)
@@ -280,6 +290,12 @@ def carrier_delivery_performance(spark, root):
     return operations.carrier_delivery_performance(_t(spark, root, "shipments"))
 
 
+def carrier_delay_by_city(spark, root):
+    """Delivery hours per carrier and customer city, to see regional carrier problems."""
+    return operations.carrier_delay_by_city(*(
+        _t(spark, root, name) for name in ("shipments", "shop_orders", "addresses", "cities")))
+
+
 def discount_usage_monthly(spark, root):
     """Per month of paid orders: discounted orders, discount total and share."""
     return operations.discount_usage_monthly(fact_order_current(spark, root))

@@ -36,6 +36,31 @@ def carrier_delivery_performance(shipments: DataFrame) -> DataFrame:
                  .alias("share_within_72h")))
 
 
+def carrier_delay_by_city(shipments: DataFrame, orders: DataFrame, addresses: DataFrame,
+                          cities: DataFrame) -> DataFrame:
+    """Delivery hours per carrier and the city that the order was delivered to.
+
+    Durations are summed per carrier and address before the addresses are joined, so an
+    address that receives many parcels is one row per carrier by then.
+    """
+    timed = (delivery_minutes(shipment_fields(latest_version(shipments, columns=["_order", "details", "label"])))
+             .filter(F.col("minutes").isNotNull())
+             .select(F.col("provider_name").alias("carrier"), "_order", "minutes"))
+    delivered_to = latest_version(orders, columns=["_deliveryAddress"]).select(
+        F.col("_id").alias("_order"), F.col("_deliveryAddress").alias("_address"))
+    per_address = (timed.join(delivered_to, "_order", "left").groupBy("carrier", "_address")
+                   .agg(F.count(F.lit(1)).alias("_n"), F.sum("minutes").alias("_minutes"),
+                        F.count_if(F.col("minutes") <= ON_TIME_HOURS * 60).alias("_on_time")))
+    located = latest_version(addresses, columns=["_city"]).select(F.col("_id").alias("_address"), "_city")
+    named = latest_version(cities, columns=["name"]).select(
+        F.col("_id").alias("_city"), F.col("_id").alias("city_id"), F.col("name").alias("city_name"))
+    return (per_address.join(located, "_address", "left").join(named, "_city", "left")
+            .groupBy("carrier", "city_id", "city_name")
+            .agg(F.sum("_n").alias("shipments_timed"),
+                 (F.sum("_minutes") / 60.0 / F.sum("_n")).alias("avg_delivery_hours"),
+                 (F.sum("_on_time") / F.sum("_n")).alias("share_within_72h")))
+
+
 def discount_usage_monthly(fact_current: DataFrame) -> DataFrame:
     """Per month of paid orders: orders, discounted orders, discount total and share."""
     paid = fact_current.filter(F.col("payment_status").isin(*PAID_STATUSES)

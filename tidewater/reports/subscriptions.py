@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.dates import month_start, utc_date_from_text
 from tidewater.functions.documents import repair_document
+from tidewater.models.dimensions import subscription_status
 from tidewater.operators.intervals import coverage_deltas, daily_coverage, spine_between
 from tidewater.operators.versions import distinct_versions, latest_version
 
@@ -113,6 +114,58 @@ def subscription_events_monthly(subscriptions: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
+def subscription_status_history(subscriptions: DataFrame) -> DataFrame:
+    """Periods of equal status per subscription, each valid until the next one begins.
+
+    Consecutive versions of one status form a period; its customer is that of its last version.
+    """
+    by_load = Window.partitionBy("_id").orderBy("ingest_date")
+    versions = distinct_versions(subscriptions.select("_id", "_user", "isActive", "isSkip", "ingest_date")).select(
+        "_id", "_user", "ingest_date", subscription_status().alias("status"))
+    changed = ~F.col("status").eqNullSafe(F.lag("status").over(by_load))
+    periods = (versions.withColumn("_changed", changed.cast("int"))
+               .withColumn("_period", F.sum("_changed").over(by_load))
+               .groupBy("_id", "_period")
+               .agg(F.max_by("_user", "ingest_date").alias("customer_id"), F.first("status").alias("status"),
+                    F.min("ingest_date").alias("valid_from")))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("_id").orderBy("valid_from"))
+    return (periods.withColumn("valid_to", valid_to)
+            .select(F.col("_id").alias("subscription_id"), "customer_id", "status", "valid_from", "valid_to",
+                    F.col("valid_to").isNull().alias("is_current")))
+
+
+def skip_rate_monthly(subscriptions: DataFrame, as_of: str) -> DataFrame:
+    """Per month: subscriptions active at its start and the share that skipped during it.
+
+    A version is in force at the month starts after its load up to the next version's load.
+    The version before a month's first one so tells the status at the start, without a join.
+    """
+    last_month = month_start(F.lit(as_of).cast("date"))
+    by_load = Window.partitionBy("_id").orderBy("ingest_date")
+    loaded = subscriptions.filter(F.col("ingest_date") <= F.lit(as_of).cast("date"))
+    versions = distinct_versions(loaded.select("_id", "isActive", "isSkip", "startDate", "ingest_date")).select(
+        "_id", "ingest_date", subscription_status().alias("status"), utc_date_from_text("startDate").alias("start_date"),
+        month_start("ingest_date").alias("month"))
+    before = F.lag(F.struct("status", "start_date")).over(by_load)
+    versions = versions.withColumn("_before", before).withColumn("_next", F.lead("ingest_date").over(by_load))
+
+    first = F.greatest(F.add_months("month", 1), F.add_months(month_start(F.date_sub("start_date", 1)), 1))
+    last = F.coalesce(month_start("_next"), last_month)
+    active = (versions.filter((F.col("status") == "active") & F.col("start_date").isNotNull() & (first <= last))
+              .select(F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))).alias("month"))
+              .groupBy("month").agg(F.count(F.lit(1)).alias("active_at_start")))
+    skipped = (versions.groupBy("_id", "month")
+               .agg(F.min_by("_before", "ingest_date").alias("_before"), F.max(F.col("status") == "skipped").alias("_skipped"))
+               .filter((F.col("_before.status") == "active") & (F.col("_before.start_date") <= F.col("month"))
+                       & F.col("_skipped"))
+               .groupBy("month").agg(F.count(F.lit(1)).alias("skipped")))
+    months = (loaded.agg(month_start(F.min("ingest_date")).alias("lo")).filter("lo IS NOT NULL")
+              .select(F.explode(F.sequence("lo", last_month, F.expr("INTERVAL 1 MONTH"))).alias("month")))
+    return (months.join(active, "month", "left").join(skipped, "month", "left").fillna(0)
+            .select("month", "active_at_start", "skipped",
+                    F.try_divide("skipped", "active_at_start").alias("skip_rate")))
+
+
 PRODUCTS_SCHEMA = "array<struct<_product: string, quantity: string>>"
 
 
