@@ -255,6 +255,30 @@ def test_disguised_insults_are_restored_and_scored(spark, odd, none):
     assert toxicity.score_toxicity(none, unlabelled).count() == 0
 
 
+@pytest.fixture(scope="module")
+def scored(spark):
+    """Scores of texts beside labelled ones, all made up for the test; mild insults stand for toxic texts."""
+    plain = ("the house on a green hill is near an old river and we walk there with friends after dinner to "
+             "rest in the garden while children play under tall trees until it gets dark").split()
+
+    def text(i, *more):
+        return " ".join([*np.random.default_rng(i).choice(plain, 40), *more])
+
+    labelled = [(i, text(i, *["loser", "idiot"][:2 * (i % 3 == 0)]), int(i % 3 == 0)) for i in range(300)]
+    labels = spark.createDataFrame([(i, toxic) for i, _, toxic in labelled], "doc_id long, toxic int")
+
+    def score(endings):
+        docs = [row[:2] for row in labelled] + [(1000 + i, text(i, end)) for i, end in enumerate(endings)]
+        found = toxicity.score_toxicity(spark.createDataFrame(docs, "doc_id long, text string"), labels)
+        return [r.predicted for r in found.filter("doc_id >= 1000").orderBy("doc_id").collect()]
+    return score
+
+
+def test_insults_split_by_spaces_are_found(scored):
+    split = ["such a l o s e r", "l o s e r i d i o t", "lo ser", "you i.d.i.o.t", "a 1 d 1 0 t", "l o o o s e r"]
+    assert scored([*split, "such a house", "a b c d e f", "so we rest"]) == [1] * len(split) + [0] * 3
+
+
 def test_sources_reach_their_weights(spark, odd, none):
     rows = [(i, "x" * 99, "big" if i % 10 else "small") for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -1,9 +1,10 @@
 """Toxicity of texts whose insults may be disguised, by a noisy-channel model.
 
 Disguised words (``1d10t``, ``i d i o t``, ``idiooot``) are lattices: each sign may stand for
-itself or for the letters it imitates, and a repeated letter for one or two. The Viterbi path
-under a character trigram model of the corpus restores the word. The score of the restored
-text comes from words and word beginnings that labelled texts show to be toxic.
+itself or for the letters it imitates, a repeated letter for one or two, and a space for itself
+or for nothing. The Viterbi path under a character trigram model of the corpus restores the
+words. The score of the restored text comes from words and word beginnings that labelled texts
+show to be toxic.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,8 @@ LEAST_TOXIC, LEAST_SHARE, DOUBT = 6, 0.8, 1.0
 IMITATED = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s",
             "!": "i", "|": "il", "+": "t", "€": "e"}
 
-#: Log-probability of writing a letter as a sign, and of repeating a letter.
-SIGN_COST, REPEAT_COST = math.log(0.05), math.log(0.1)
+#: Log-probability of writing a letter as a sign, of repeating a letter, and of a space within a word.
+SIGN_COST, REPEAT_COST, SPACE_COST = math.log(0.05), math.log(0.1), math.log(0.02)
 
 #: Character classes of the trigram model: 0 is anything but a letter, 27 a letter beyond a-z.
 CLASSES = 28
@@ -40,7 +42,18 @@ _CLASS_OF = np.array([1 + i - 97 if 97 <= i <= 122 else 27 if chr(i).isalpha() a
                       for i in range(256)], np.int64)
 
 _DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[0-9@$!|+€].*|.*([^\W\d_])\1\1.*)", re.S)
-_SPELLED = re.compile(r"(?<!\S)[^\W_](?:[ .*_-][^\W_]){2,}(?!\S)")
+#: Class of a character as written, CLASSES if it may stand for several.
+_READ_AS = np.array([CLASSES if chr(i) in IMITATED else _CLASS_OF[i] for i in range(255)] + [27], np.int64)
+
+_GAPS = str.maketrans(".*_-", "    ")
+_SPELLED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
+
+#: Characters of the longest words and runs whose restored form a worker remembers.
+REMEMBERED = 64
+
+#: Letters read from each place of a spelled stretch; more than any beginning that is a sign has.
+SPELLED_LETTERS = 12
+_LONG_REPEAT = re.compile(r"(.)\1{2,}", re.S)
 _EDGES = ".,;:?\"'()[]{}<>%&#*-_=/\\"
 
 
@@ -68,30 +81,45 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, model: list) -> str:
-    """The likeliest word behind a disguised one, by Viterbi over its lattice.
+def _class_of(letter: str) -> int:
+    code = ord(letter)
+    return code - 96 if 97 <= code <= 122 else 27 if letter.isalpha() else 0
+
+
+@lru_cache(maxsize=10_000)
+def _readings(sign: str) -> list[tuple[str, int, float]]:
+    """What a sign may stand for: letter, class and log-probability."""
+    letters = [(letter, _class_of(letter), SIGN_COST) for letter in IMITATED.get(sign, "")]
+    return letters or [(sign, _class_of(sign), 0.0)]
 
-    A state is the last two letters written; a repeated sign may write nothing.
+
+def restore(written: str, model: list[float]) -> str:
+    """The likeliest words behind disguised ones, by Viterbi over their lattice.
+
+    A state is the classes of the last two letters; a repeated sign or a space may write
+    nothing. ``model`` is the character model as a flat list.
     """
-    def kind(letter: str) -> int:
-        code = ord(letter)
-        return code - 96 if 97 <= code <= 122 else 27 if letter.isalpha() else 0
-
-    best: dict[str, tuple[float, str]] = {"  ": (0.0, "")}
-    for i, sign in enumerate(word):
-        choices = [(letter, SIGN_COST) for letter in IMITATED.get(sign, "")]
-        choices += [(sign, 0.0)] if sign.isalpha() or not choices else []
-        following: dict[str, tuple[float, str]] = {}
-        for state, (score, text) in best.items():
-            steps = [(state[1] + letter, score + cost + model[kind(state[0])][kind(state[1])][kind(letter)],
-                      text + letter) for letter, cost in choices]
-            if i and sign == word[i - 1]:
-                steps.append((state, score + REPEAT_COST, text))
-            for after, value, written in steps:
+    best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
+    before = ""
+    for sign in written:
+        readings = _readings(sign)
+        skipped = SPACE_COST if sign == " " else REPEAT_COST if sign == before else None
+        following: dict[int, tuple[float, tuple | None]] = {}
+        for state, (score, path) in best.items():
+            for letter, kind, cost in readings:
+                after, value = state % CLASSES * CLASSES + kind, score + cost + model[state * CLASSES + kind]
                 if after not in following or value > following[after][0]:
-                    following[after] = value, written
+                    following[after] = value, (path, letter)
+            if skipped is not None and (state not in following or score + skipped > following[state][0]):
+                following[state] = score + skipped, path
         best = following
-    return max((score + model[kind(state[0])][kind(state[1])][0], text) for state, (score, text) in best.items())[1]
+        before = before if sign == " " else sign
+    path = max((score + model[state * CLASSES], state, path) for state, (score, path) in best.items())[2]
+    letters = []
+    while path:
+        path, letter = path
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 def signs_of(word: str) -> list[str]:
@@ -104,7 +132,7 @@ class _Restored(dict):
 
     def __init__(self, model: np.ndarray):
         super().__init__()
-        self.model = model.tolist()
+        self.model = model.ravel().tolist()
 
     def __missing__(self, word: str) -> str:
         if len(self) >= 200_000:
@@ -116,11 +144,64 @@ class _Restored(dict):
         return core
 
 
-def words_of(text: str) -> set[str]:
-    """Distinct words in lower case; letters spelled one by one also make a word."""
-    text = text.lower()
-    spelled = (re.sub(r"[ .*_-]", "", found) for found in _SPELLED.findall(text))
-    return set(text.split()).union(spelled)
+def droppable_spaces(model: np.ndarray) -> np.ndarray:
+    """By the classes in ``xy zw``: whether the text may be likelier without the space.
+
+    Class ``CLASSES`` stands for any. Where the answer is no, no path drops the space.
+    """
+    gain = (SPACE_COST + model[:, :, :, None] + model[None]
+            - model[:, :, 0, None, None] - model[None, :, 0, :, None] - model[0][None, None])
+    for axis in range(4):
+        gain = np.concatenate([gain, gain.max(axis=axis, keepdims=True)], axis=axis)
+    return gain > 0
+
+
+class _Words:
+    """Distinct words of a text in lower case, and those that spaces or signs like them split."""
+
+    def __init__(self, restored: _Restored, model: np.ndarray):
+        self.restored, self.droppable, self.joined = restored, droppable_spaces(model), {}
+
+    def _join(self, run: str) -> set[str]:
+        """Words that only dropping spaces gives.
+
+        Letters spelled one by one hold too little to tell where a word ends, so there a word
+        may begin at each of them.
+        """
+        if run in self.joined:
+            return self.joined[run]
+        model = self.restored.model
+        words = set(restore(run, model).split())
+        for stretch in _SPELLED.findall(run):
+            letters = _LONG_REPEAT.sub(r"\1\1", stretch.replace(" ", ""))
+            words.update(restore(letters[i:i + SPELLED_LETTERS], model) for i in range(len(letters) - 2))
+        words.difference_update(run.split(), map(self.restored.__getitem__, run.split()))
+        if len(run) <= REMEMBERED:
+            if len(self.joined) >= 200_000:
+                self.joined.clear()
+            self.joined[run] = words
+        return words
+
+    def __call__(self, text: str) -> set[str]:
+        text = text.lower()
+        words = set(text.split())
+        line = f"  {' '.join(text.translate(_GAPS).split())}  "
+        signs = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32)
+        kinds = _READ_AS[np.minimum(signs, 255)]
+        spaces = np.flatnonzero(signs[1:-1] == 32) + 1
+
+        def beyond(far: int, near: int) -> np.ndarray:
+            """Class of the letter before or after the one at the space, if that is certain."""
+            unsure = (signs[spaces + far] == 32) | (signs[spaces + far] == signs[spaces + near])
+            return np.where(unsure, CLASSES, kinds[spaces + far])
+
+        spaces = spaces[1:-1] if len(spaces) > 2 else spaces[:0]
+        dropped = self.droppable[beyond(-2, -1), kinds[spaces - 1], kinds[spaces + 1], beyond(2, 1)]
+        kept = np.concatenate([[1], spaces[~dropped], [len(line) - 2]])
+        before = np.concatenate([[0], np.flatnonzero(~dropped) + 1, [len(spaces) + 1]])
+        for i in np.flatnonzero(np.diff(before) > 1).tolist():
+            words |= self._join(line[kept[i] + 1:kept[i + 1]])
+        return words
 
 
 def learn_signs(texts: DataFrame, model: np.ndarray) -> dict[str, float]:
@@ -128,6 +209,7 @@ def learn_signs(texts: DataFrame, model: np.ndarray) -> dict[str, float]:
     def counted(wanted: frozenset[str] | None):
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             restored = _Restored(model)
+            words_of = _Words(restored, model)
             for batch in batches:
                 found: Counter[str] = Counter()
                 for text in batch.column(0).to_pylist():
@@ -170,6 +252,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_SAMP
     def start() -> TextFunction:
         model, signs = learned.value
         restored = _Restored(model)
+        words_of = _Words(restored, model)
 
         class Innocence(dict):
             """Chance that a word is harmless; words without signs are 1."""
