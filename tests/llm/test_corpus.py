@@ -279,6 +279,10 @@ def test_insults_split_by_spaces_are_found(scored):
     assert scored([*split, "such a house", "a b c d e f", "so we rest"]) == [1] * len(split) + [0] * 3
 
 
+def test_long_disguised_words_are_restored(scored):
+    assert scored(["l" + "o" * 60 + "ser", "1d10t" * 20, "h" + "o" * 60 + "use", "h0use" * 20]) == [1, 1, 0, 0]
+
+
 def test_sources_reach_their_weights(spark, odd, none):
     rows = [(i, "x" * 99, "big" if i % 10 else "small") for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")

@@ -135,12 +135,13 @@ class _Restored(dict):
         self.model = model.ravel().tolist()
 
     def __missing__(self, word: str) -> str:
-        if len(self) >= 200_000:
-            self.clear()
         core = word.strip(_EDGES)
-        if _DISGUISED.fullmatch(core) and len(core) <= 40:
-            core = restore(core, self.model)
-        self[word] = core
+        if _DISGUISED.fullmatch(core):
+            core = restore(_LONG_REPEAT.sub(r"\1\1", core), self.model)
+        if len(word) <= REMEMBERED:
+            if len(self) >= 200_000:
+                self.clear()
+            self[word] = core
         return core
 
 
