@@ -181,6 +181,19 @@ def test_masking_leaves_the_rest_as_it_is(spark, odd):
     assert sorted(map(str, personal_data.mask_personal_data(odd).collect())) == sorted(map(str, odd.collect()))
 
 
+def test_context_reaches_all_numbers_of_a_list(spark):
+    # Numbers made up for the test.
+    numbers = [f"{i}-45-6789" for i in range(123, 143)]
+    texts = ["SSN " + ", ".join(numbers), "\n".join(numbers) + " are their SSNs", ", ".join(numbers),
+             f"SSN {numbers[0]} {'far ' * 20}{numbers[1]}", f"SSN {numbers[0]}, 000-12-3456, {numbers[1]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.us_ssn]
+             for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {0: numbers, 1: numbers, 2: [], 3: numbers[:1], 4: numbers[:2]}
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(docs).collect()}
+    assert masked[0] == "SSN " + ", ".join(["[US_SSN]"] * 20) and masked[2] == texts[2]
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK, 20])
 def test_near_duplicates_equal_all_pairs(spark, block):
     draw = np.random.default_rng(5)

@@ -2,7 +2,7 @@
 
 Everything is Spark functions. ``regexp_extract_all`` gives the matches of a pattern and
 ``split`` the text between them, so lengths alone give each match's place, and the words
-around it are the ends of its neighbouring gaps.
+around it are in the nearest gaps and matches.
 
 The patterns find what their plain forms in :data:`KINDS` describe. Possessive quantifiers
 and the guard against starting within a run only keep a very long run of letters or digits
@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 #: Characters before and after a match in which a context word counts.
 CONTEXT_CHARS = 40
 
+#: Characters of the shortest match whose kind has context words.
+LEAST_LENGTH = 11
+
 #: Score from which a proposed span counts as personal data.
 LEAST_SCORE = 0.5
 
@@ -29,7 +32,8 @@ class Kind:
     """A kind of personal data.
 
     ``score`` is what a confirmed match is worth by itself; a word of ``context`` nearby
-    adds 0.4. ``hint`` is a string without which no match is possible, if there is one.
+    adds 0.4, also for the matches listed beside it. Matches of a kind with ``context`` have
+    ``LEAST_LENGTH`` characters or more. ``hint`` is a string without which no match is possible, if there is one.
     """
 
     name: str
@@ -120,17 +124,47 @@ def _searched(text: Column, kind: Kind, found: Callable[[Column, Column], Column
     return F.when(text.contains(kind.hint), result).otherwise(otherwise) if kind.hint else result
 
 
+def _surroundings(matches: Column, gaps: Column, body: Callable[[Callable[[Column], Column]], Column]) -> Column:
+    """``body`` of a function that gives the text within reach of the match at an index."""
+    most = -(-CONTEXT_CHARS // LEAST_LENGTH)
+    ends = F.transform(gaps, lambda gap: F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS))
+    starts = F.transform(gaps, lambda gap: F.substring(gap, 1, CONTEXT_CHARS))
+    leading = F.zip_with(F.slice(ends, 1, F.size(matches)), matches, lambda gap, match: F.concat(gap, match))
+    trailing = F.zip_with(matches, F.slice(starts, 2, F.size(matches)), lambda match, gap: F.concat(match, gap))
+
+    def near(before: Column, after: Column) -> Callable[[Column], Column]:
+        return lambda i: F.concat(
+            F.substring(F.concat(F.array_join(F.slice(before, F.greatest(i - most + 1, F.lit(1)), F.least(i, F.lit(most))), ""),
+                                 F.substring(F.get(gaps, i), -CONTEXT_CHARS, CONTEXT_CHARS)), -CONTEXT_CHARS, CONTEXT_CHARS),
+            F.lit(" "),
+            F.substring(F.concat(F.substring(F.get(gaps, i + 1), 1, CONTEXT_CHARS),
+                                 F.array_join(F.slice(after, i + 2, F.lit(most)), "")), 1, CONTEXT_CHARS))
+
+    return _let(leading, lambda before: _let(trailing, lambda after: body(near(before, after))))
+
+
 def _judged(kind: Kind, matches: Column, gaps: Column) -> Column:
-    """Score of each match, NULL where it isn't confirmed or doesn't reach the least score."""
-    def score(match: Column, i: Column) -> Column:
-        worth = F.lit(kind.score)
-        if kind.context:
-            near = F.concat(F.substring(F.get(gaps, i), -CONTEXT_CHARS, CONTEXT_CHARS), F.lit(" "),
-                            F.substring(F.get(gaps, i + 1), 1, CONTEXT_CHARS))
-            worth = F.when(near.rlike(rf"(?i)\b({kind.context})"), F.least(worth + 0.4, F.lit(1.0))).otherwise(worth)
-        return F.when(kind.confirm(match) & (worth >= LEAST_SCORE), worth)
-
-    return F.transform(matches, score)
+    """Score of each match, NULL where it isn't confirmed or doesn't reach the least score.
+
+    With context words, each match is a letter: c with such a word nearby, n without, x if not
+    confirmed. A bar stands where the next match is out of reach; between bars, one c makes
+    every n a c.
+    """
+    def worth(score: float) -> Column:
+        return F.lit(score if score >= LEAST_SCORE else None).cast("double")
+
+    if not kind.context:
+        return F.transform(matches, lambda match: F.when(kind.confirm(match), worth(kind.score)))
+
+    def letters(near: Callable[[Column], Column]) -> Column:
+        return F.transform(matches, lambda match, i: F.concat(
+            F.when(~kind.confirm(match), "x").when(near(i).rlike(rf"(?i)\b({kind.context})"), "c").otherwise("n"),
+            F.when(F.length(F.get(gaps, i + 1)) > CONTEXT_CHARS, "|").otherwise("")))
+
+    lists = F.split(F.array_join(_surroundings(matches, gaps, letters), ""), r"\|")
+    passed = F.transform(lists, lambda each: F.when(each.contains("c"), F.translate(each, "n", "c")).otherwise(each))
+    return F.transform(F.slice(F.split(F.array_join(passed, ""), ""), 1, F.size(matches)), lambda letter: F.when(
+        letter == "c", worth(min(kind.score + 0.4, 1.0))).when(letter == "n", worth(kind.score)))
 
 
 def spans_of(text: Column, kind: Kind) -> Column:
