@@ -194,6 +194,16 @@ def test_context_reaches_all_numbers_of_a_list(spark):
     assert masked[0] == "SSN " + ", ".join(["[US_SSN]"] * 20) and masked[2] == texts[2]
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Example account numbers from public documentation.
+    german, norwegian = "DE89 3704 0044 0532 0130 00", "NO9386011117947"
+    texts = [f"IBAN {german} BIC COBADEFFXXX", f"{german} 250 EUR", f"{norwegian} {german} {norwegian}", f"{german}1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.iban]
+             for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {0: [german], 1: [german], 2: [norwegian, german, norwegian], 3: []}
+
+
 @pytest.mark.parametrize("block", [near_duplicates.BLOCK, 20])
 def test_near_duplicates_equal_all_pairs(spark, block):
     draw = np.random.default_rng(5)
