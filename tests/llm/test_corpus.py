@@ -357,6 +357,14 @@ def test_fingerprints_follow_the_next_document_and_estimate_likeness(spark, odd,
     assert fingerprints.fingerprint_documents(none).count() == 0
 
 
+def test_likeness_of_very_long_texts():
+    errors = []
+    for start in range(0, 800_000, 200_000):
+        a, b = (" ".join(f"n{i}" for i in range(start + at, start + at + 100_000)) for at in (0, 40_000))
+        errors.append(fingerprints.likeness(*map(fingerprints.fingerprint, (a, b))) - 60 / 140)
+    assert abs(np.mean(errors)) < 0.06
+
+
 def test_pipeline_runs_over_the_small_tables(spark, small_dir):
     import corpus_pipeline
     out = corpus_pipeline.run(spark, small_dir)

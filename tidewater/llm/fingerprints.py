@@ -22,19 +22,19 @@ from pyspark.sql import functions as F
 #: Samples in a fingerprint, each stored in one byte.
 SAMPLES = 128
 
-#: Words are hashed to this many terms; a power of two.
-TERMS = 1 << 16
+#: Rows of the tables of draws. A word takes its draws from two rows, one for each half of its
+#: 32-bit hash, so that words of long texts seldom have the same.
+ROWS = 1 << 16
 
 
 @lru_cache(maxsize=1)
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per term and sample: r, beta, ln(c) + r * beta, and the rank value of a word found once."""
+    """Per row and sample: r, beta, ln(c), and what a word found once adds to ln(c)."""
     draw = np.random.default_rng(20)
-    shape = (TERMS, SAMPLES)
+    shape = (ROWS, SAMPLES)
     r = draw.standard_gamma(2, shape, np.float32)
     beta = draw.random(shape, np.float32)
-    base = np.log(draw.standard_gamma(2, shape, np.float32)) + r * beta
-    return r, beta, base, base - r
+    return r, beta, np.log(draw.standard_gamma(2, shape, np.float32)), r * beta - r
 
 
 class _WordTerms(dict):
@@ -43,7 +43,7 @@ class _WordTerms(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= 300_000:
             self.clear()
-        self[word] = term = zlib.crc32(word) & (TERMS - 1)
+        self[word] = term = zlib.crc32(word)
         return term
 
 
@@ -60,17 +60,18 @@ def fingerprint(text: str) -> bytes:
     words = text.encode().split()
     if not words:
         return b""
-    r, beta, base, once = _draws()
+    r, beta, log_c, once = _draws()
     terms, counts = np.unique(np.fromiter(map(_terms.__getitem__, words), np.intp, len(words)), return_counts=True)
     lowest = np.full(SAMPLES, np.inf, np.float32)
     single, many = terms[counts == 1], counts > 1
     for i in range(0, len(single), 1024):
-        np.minimum(lowest, once[single[i:i + 1024]].min(axis=0), out=lowest)
+        part = single[i:i + 1024]
+        np.minimum(lowest, (once[part % ROWS] + log_c[part // ROWS]).min(axis=0), out=lowest)
     if many.any():
         terms, weight = terms[many], np.log(counts[many]).astype(np.float32)[:, None]
-        rate = r[terms]
-        level = np.floor(weight / rate + beta[terms])
-        np.minimum(lowest, (base[terms] - rate * (level + np.float32(1))).min(axis=0), out=lowest)
+        rate, shift = r[terms % ROWS], beta[terms % ROWS]
+        level = np.floor(weight / rate + shift)
+        np.minimum(lowest, (log_c[terms // ROWS] - rate * (level - shift + np.float32(1))).min(axis=0), out=lowest)
     return ((lowest.view(np.uint32) * np.uint32(2654435761)) >> np.uint32(24)).astype(np.uint8).tobytes()
 
 
