@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.llm import (bpe, fingerprints, mixing, near_duplicates, personal_data, quality, sharding, toxicity,
-                           unigram, warc)
+from tidewater.llm import (bpe, collocations, fingerprints, mixing, near_duplicates, personal_data, quality, repeats,
+                           sharding, toxicity, unigram, warc)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -75,3 +75,13 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def document_token_ids(spark: SparkSession, root: str, rank_file: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
     return bpe.round_trip_digests(_table(spark, root, "documents"), rank_file or default_rank_file())
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that occur elsewhere."""
+    return repeats.remove_repeats(_table(spark, root, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The closest phrases of each language."""
+    return collocations.find_collocations(_table(spark, root, "documents"))
