@@ -34,7 +34,7 @@ BREAKS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 BITMAP_BITS = 1 << 28
 
 #: Bytes of text in one automaton, unless a text alone is longer.
-AUTOMATON_BYTES = 16_000_000
+AUTOMATON_BYTES = 6_000_000
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, list[str]]]:

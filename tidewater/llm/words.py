@@ -13,6 +13,10 @@ from functools import lru_cache
 import numpy as np
 
 BLANKS = b" \t\n\v\f\r"
+
+#: Bytes that are hashed at once, unless a word alone is longer.
+HASHED_BYTES = 1 << 20
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -83,11 +87,14 @@ def split_words(texts: list[str], breaks: bytes = b"", blanks: bytes = BLANKS, l
     ends = np.cumsum(sizes) - 1
     starts = ends - sizes + 1
     kept[ends] = 32
-    names = np.zeros(0, np.uint64)
-    if len(starts):
-        place = np.arange(len(kept)) - np.repeat(starts, sizes)
-        factors = _factors(max(12, int(sizes.max()).bit_length()))
-        names = mix(np.add.reduceat(factors[place] * (kept + np.uint64(1)), starts))
+    names = np.zeros(len(starts), np.uint64)
+    factors = _factors(max(12, int(sizes.max(initial=0)).bit_length()))
+    cuts = np.unique(np.append(np.searchsorted(starts, np.arange(0, len(kept), HASHED_BYTES)), len(starts)))
+    for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
+        begin, end = starts[a], ends[b - 1] + 1
+        place = np.arange(begin, end) - np.repeat(starts[a:b], sizes[a:b])
+        names[a:b] = np.add.reduceat(factors[place] * (kept[begin:end] + np.uint64(1)), starts[a:b] - begin)
+    names = mix(names)
     return Words(kept, starts, ends, names, first, broken)
 
 
