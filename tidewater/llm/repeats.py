@@ -320,8 +320,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     named = stored(_map_marked(docs.select("mark", "text"), (
         "n_words long, digest string, symbols array<struct<name: long, check: long, place: long>>"), name_symbols, window), "symbols")
     symbols = named.select("mark", F.inline("symbols"))
-    shared = (symbols.groupBy("name", "check").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place"))
-              .filter("n > 1"))
+    # Stored first: a join splits the occurrences of a frequent name only if it reads both sides as they are.
+    shared = stored(symbols.groupBy("name", "check").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("place"))
+                    .filter("n > 1"), "shared-names")
     by_text = stored(symbols.select("mark", "name", "check").join(shared, ["name", "check"]).groupBy("mark")
                      .agg(F.collect_set(F.struct("name", "check", "n", "place")).alias("shared")), "shared-symbols")
     texts = docs.select("mark", "text")
@@ -330,7 +331,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         "stretches array<struct<start: int, end: int>>, windows array<struct<start: int, name: long, check: long>>",
         judge_windows, window), "judged-windows")
     windows = judged.select("mark", F.inline("windows"))
-    repeated = windows.groupBy("name", "check").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    repeated = stored(windows.groupBy("name", "check").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"), "repeated-windows")
     stretches = (windows.join(repeated, ["name", "check"]).select("mark", "start", (F.col("start") + window).alias("end"))
                  .unionByName(judged.select("mark", F.inline("stretches"))))
     cut = stored(stretches.groupBy("mark").agg(F.collect_set(F.struct("start", "end")).alias("stretches")), "repeats")
