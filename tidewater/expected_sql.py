@@ -35,7 +35,7 @@ def _parse(name: str, extra: tuple[str, ...] = ()) -> tuple[list[str], str]:
         m = _WITH.match(line.strip())
         if m and not body:
             uses += [u.strip() for u in m.group(1).split(",") if u.strip()]
-        elif line.strip() or body:
+        elif body or (line.strip() and not line.startswith("--")):
             body.append(line)
     return uses, "\n".join(body).strip().rstrip(";")
 

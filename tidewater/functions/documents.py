@@ -69,6 +69,11 @@ def _only_document(json_text: Column | str, kind: str) -> Column:
     return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
 
 
+def json_list(json_text: Column | str, element: str = "string") -> Column:
+    """Elements of a document that is one list, or NULL for anything else."""
+    return _only_document(json_text, f"array<{element}>")
+
+
 def is_valid_json(json_text: Column | str) -> Column:
     """True when the text parses as JSON, False when not, NULL for NULL."""
     c = _col(json_text)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.models import dimensions, facts, marts, ods
 from tidewater.quality import checks, integrity
-from tidewater.reports import analyst, approximate, customers, operations, subscriptions
+from tidewater.reports import (analyst, approximate, baskets, customers, history, operations, renewals,
+                               subscriptions)
 from tidewater.session import fresh_dir
 from tidewater.tables import STAGE_TABLES, read_table
 
@@ -412,6 +413,33 @@ def quarantine_malformed_documents(spark, root, target=None, valid_target=None):
     return spark.read.parquet(target)
 
 
+# ---- history as it was known, renewals and baskets --------------------------------
+
+def kpi_history_daily(spark, root, as_of=REPORTING_DATE, price=marts.DEFAULT_PRICE):
+    """The KPI row that each day's refresh would have reported."""
+    return history.kpi_history_daily(_t(spark, root, "subscriptions"), _t(spark, root, "marketing_spend"), as_of, price)
+
+
+def recurring_revenue_movements_monthly(spark, root, as_of=REPORTING_DATE, price=marts.DEFAULT_PRICE):
+    """Monthly change in recurring revenue by new, returning, growing, shrinking and lost customers."""
+    return history.recurring_revenue_movements_monthly(_t(spark, root, "subscriptions"), as_of, price)
+
+
+def subscription_product_mix_monthly(spark, root, as_of=REPORTING_DATE):
+    """Subscriptions, units and share of each product at every month's end."""
+    return history.subscription_product_mix_monthly(_t(spark, root, "subscriptions"), as_of)
+
+
+def overdue_renewals(spark, root, as_of=REPORTING_DATE):
+    """Announced renewals without an order on their day, and when the next order came."""
+    return renewals.overdue_renewals(_t(spark, root, "subscriptions"), _t(spark, root, "shop_orders"), as_of)
+
+
+def subscribed_product_pairs(spark, root):
+    """Pairs of products in active subscriptions, with support and lift."""
+    return baskets.subscribed_product_pairs(_t(spark, root, "subscriptions"))
+
+
 # ---- end-to-end refresh -----------------------------------------------------------
 
 def refresh_warehouse(spark, root, as_of=REPORTING_DATE, price=marts.DEFAULT_PRICE, target=None):

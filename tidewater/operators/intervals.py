@@ -64,3 +64,23 @@ def daily_coverage(calendar: DataFrame, deltas: DataFrame, day: str = "date") ->
             .withColumn("covering", carry + F.sum(F.coalesce("delta", F.lit(0))).over(running))
             .withColumn("starting", F.coalesce("starts", F.lit(0)))
             .drop("delta", "starts"))
+
+
+def changes_per_day(rows: DataFrame, periods: dict[str, tuple[Column, Column, Column]], *keys: str) -> DataFrame:
+    """``keys``, ``day`` and, for each name in ``periods``, the change of its total on that day.
+
+    A period is (first day, day after the last one or NULL, amount). The amount, NULL for none,
+    counts on every day in between; periods without a first day, or of no days, count nowhere.
+    A running sum over a calendar gives the totals, so no row is ever compared with a day.
+    """
+    names = list(periods)
+
+    def step(name: str, day: Column, change: Column) -> Column:
+        return F.struct(day.alias("day"), *[(change if n == name else F.lit(None)).alias(n) for n in names])
+
+    steps = []
+    for name, (first, until, amount) in periods.items():
+        counts = amount.isNotNull() & first.isNotNull() & (until.isNull() | (first < until))
+        steps += [step(name, F.when(counts, first), amount), step(name, F.when(counts, until), -amount)]
+    return (rows.select(*keys, F.inline(F.array(*steps))).filter("day IS NOT NULL")
+            .groupBy(*keys, "day").agg(*[F.sum(n).alias(n) for n in names]))

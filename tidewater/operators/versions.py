@@ -57,3 +57,13 @@ def latest_as_of(df: DataFrame, cutoff: str, key: str = "_id", order: str = "ing
                  columns: Sequence[str] | None = None) -> DataFrame:
     """Latest version per key among rows loaded on or before ``cutoff``."""
     return latest_version(df.filter(F.col(order) <= F.lit(cutoff).cast("date")), key, order, columns)
+
+
+def versions_in_force(df: DataFrame, columns: Sequence[str], key: str = "_id", order: str = "ingest_date") -> DataFrame:
+    """Each version of a record once, with ``valid_to``: the load that replaced it, or NULL.
+
+    A version holds from its load day until the day before ``valid_to``. Copies are removed
+    before the per-key window.
+    """
+    versions = distinct_versions(df.select(key, order, *columns), key, order)
+    return versions.withColumn("valid_to", F.lead(order).over(Window.partitionBy(key).orderBy(order)))
