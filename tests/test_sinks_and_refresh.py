@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tidewater.plans import incremental
 from tidewater.plans.warehouse import SourceLoadError, load_sources
+from tidewater.models.ods import spend_cells
 from tidewater.sources import landing
+from tidewater.tables import read_table
 from tidewater.sources.sinks import (append_new_days, merge_upsert, overwrite_partitions,
                                      read_current_version, stored_days, write_new_version)
 
@@ -163,3 +165,22 @@ def test_landing_skips_tables_without_files(spark, tmp_path):
     write_csv(f"{drop}/2024-01-01/users.csv", '"_id","createdAt"\n"u1",""\n')
     report = landing.land_drop(spark, drop, stage, tables=("countries", "users"))
     assert [(r["source_table"], r["status"], r["row_count"]) for r in report.collect()] == [("users", "success", 1)]
+
+
+def test_sheets_that_gain_columns_land_by_header_in_any_order(spark, tmp_path):
+    drop, stage = str(tmp_path / "drop"), str(tmp_path / "stage")
+    sheets = {"2024-01-01": 'Channel,_2024_01_01\n"social ","1,200"\n',
+              "2024-01-02": 'Channel,_2024_01_01\nsocial,7\n',
+              "2024-01-03": 'Channel,_2024_01_01,_2024_01_02\n"a\nb",1,2.5\n',
+              "2024-01-04": 'Channel,_2024_01_01,_2024_01_02\nshort,1\n'}
+    for day, text in sheets.items():
+        (tmp_path / "drop" / day).mkdir(parents=True)
+        (tmp_path / "drop" / day / "marketing_spend.csv").write_text(text)
+    for days in (["2024-01-03", "2024-01-04"], None):
+        report = landing.land_drop(spark, drop, stage, ("marketing_spend",), days=days)
+    assert [(str(r.ingest_date), r.status, r.row_count) for r in report.collect()] == [
+        ("2024-01-01", "success", 1), ("2024-01-02", "success", 1), ("2024-01-03", "success", 1), ("2024-01-04", "failed", None)]
+    cells = spend_cells(read_table(spark, stage, "marketing_spend"))
+    assert sorted((str(r.load_date), r.channel, str(r.spend_date), r.spend_amount) for r in cells.collect()) == [
+        ("2024-01-01", "social ", "2024-01-01", 1200.0), ("2024-01-02", "social", "2024-01-01", 7.0),
+        ("2024-01-03", "a\nb", "2024-01-01", 1.0), ("2024-01-03", "a\nb", "2024-01-02", 2.5)]
