@@ -17,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +46,7 @@ _DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[0-9@$!|+€].*|.*([^\W\d_])\1\1.*)
 #: Class of a character as written, CLASSES if it may stand for several.
 _READ_AS = np.array([CLASSES if chr(i) in IMITATED else _CLASS_OF[i] for i in range(255)] + [27], np.int64)
 
-_GAPS = str.maketrans(".*_-", "    ")
+_GAPS = ".*_-"
 _SPELLED = re.compile(r"(?<!\S)\S(?: \S){2,}(?!\S)")
 
 #: Characters of the longest words and runs whose restored form a worker remembers.
@@ -104,14 +105,23 @@ def restore(written: str, model: list[float]) -> str:
     for sign in written:
         readings = _readings(sign)
         skipped = SPACE_COST if sign == " " else REPEAT_COST if sign == before else None
+        if skipped is None and len(best) == 1 == len(readings):  # nothing to choose
+            (state, (score, path)), (letter, kind, cost) = *best.items(), *readings
+            best = {state % CLASSES * CLASSES + kind: (score + cost + model[state * CLASSES + kind], (path, letter))}
+            before = sign
+            continue
         following: dict[int, tuple[float, tuple | None]] = {}
         for state, (score, path) in best.items():
+            row, start = state * CLASSES, state % CLASSES * CLASSES
             for letter, kind, cost in readings:
-                after, value = state % CLASSES * CLASSES + kind, score + cost + model[state * CLASSES + kind]
-                if after not in following or value > following[after][0]:
-                    following[after] = value, (path, letter)
-            if skipped is not None and (state not in following or score + skipped > following[state][0]):
-                following[state] = score + skipped, path
+                value = score + cost + model[row + kind]
+                old = following.get(start + kind)
+                if old is None or value > old[0]:
+                    following[start + kind] = value, (path, letter)
+            if skipped is not None:
+                old = following.get(state)
+                if old is None or score + skipped > old[0]:
+                    following[state] = score + skipped, path
         best = following
         before = before if sign == " " else sign
     path = max((score + model[state * CLASSES], state, path) for state, (score, path) in best.items())[2]
@@ -130,7 +140,7 @@ def signs_of(word: str) -> list[str]:
 class _Restored(dict):
     """Restored form of each word; a worker remembers the words it met."""
 
-    def __init__(self, model: np.ndarray):
+    def __init__(self, model: np.ndarray) -> None:
         super().__init__()
         self.model = model.ravel().tolist()
 
@@ -158,10 +168,13 @@ def droppable_spaces(model: np.ndarray) -> np.ndarray:
 
 
 class _Words:
-    """Distinct words of a text in lower case, and those that spaces or signs like them split."""
+    """Distinct words of a text in lower case, and those that spaces or signs like them split.
+
+    A worker gets it as a broadcast value, so what it remembers lasts from task to task.
+    """
 
-    def __init__(self, restored: _Restored, model: np.ndarray):
-        self.restored, self.droppable, self.joined = restored, droppable_spaces(model), {}
+    def __init__(self, model: np.ndarray):
+        self.restored, self.droppable, self.joined = _Restored(model), droppable_spaces(model), {}
 
     def _join(self, run: str) -> set[str]:
         """Words that only dropping spaces gives.
@@ -186,7 +199,9 @@ class _Words:
     def __call__(self, text: str) -> set[str]:
         text = text.lower()
         words = set(text.split())
-        line = f"  {' '.join(text.translate(_GAPS).split())}  "
+        for gap in _GAPS:
+            text = text.replace(gap, " ")
+        line = f"  {' '.join(text.split())}  "
         signs = np.frombuffer(line.encode("utf-32-le", "replace"), np.uint32)
         kinds = _READ_AS[np.minimum(signs, 255)]
         spaces = np.flatnonzero(signs[1:-1] == 32) + 1
@@ -205,12 +220,32 @@ class _Words:
         return words
 
 
-def learn_signs(texts: DataFrame, model: np.ndarray) -> dict[str, float]:
-    """Signs of toxicity in rows of ``text`` and ``toxic``, with the share of toxic texts."""
+class _Innocence(dict):
+    """Chance that a word is harmless; words without signs are 1."""
+
+    def __init__(self, signs: dict[str, float]):
+        super().__init__()
+        self.signs, self.heads, self.restored = signs, {sign[:3] for sign in signs}, {}
+
+    def __missing__(self, word: str) -> float:
+        if len(self) >= 300_000:
+            self.clear()
+        core, chance = self.restored[word], 1.0
+        if f"{core} "[:3] in self.heads:  # all signs of a word begin alike
+            chance -= max(self.signs.get(sign, 0.0) for sign in signs_of(core))
+        self[word] = chance
+        return chance
+
+
+def learn_signs(texts: DataFrame, reader: Broadcast) -> dict[str, float]:
+    """Signs of toxicity in rows of ``text`` and ``toxic``, with the share of toxic texts.
+
+    ``reader`` splits texts into words.
+    """
     def counted(wanted: frozenset[str] | None):
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            restored = _Restored(model)
-            words_of = _Words(restored, model)
+            words_of = reader.value
+            restored = words_of.restored
             for batch in batches:
                 found: Counter[str] = Counter()
                 for text in batch.column(0).to_pylist():
@@ -247,25 +282,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED_SAMP
     chosen = (labels.filter(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
               .dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     model = character_model(docs)
-    signs = learn_signs(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), model)
-    learned = docs.sparkSession.sparkContext.broadcast((model, signs))
+    context = docs.sparkSession.sparkContext
+    reader = context.broadcast(_Words(model))
+    innocence = context.broadcast(_Innocence(learn_signs(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), reader)))
 
     def start() -> TextFunction:
-        model, signs = learned.value
-        restored = _Restored(model)
-        words_of = _Words(restored, model)
-
-        class Innocence(dict):
-            """Chance that a word is harmless; words without signs are 1."""
-
-            def __missing__(self, word: str) -> float:
-                if len(self) >= 300_000:
-                    self.clear()
-                self[word] = chance = 1 - max(signs.get(sign, 0.0) for sign in signs_of(restored[word]))
-                return chance
-
-        innocence = Innocence()
-        return lambda texts: {"score": [1 - math.prod(map(innocence.__getitem__, words_of(text))) for text in texts]}
+        words_of, harmless = reader.value, innocence.value
+        harmless.restored = words_of.restored
+        return lambda texts: {"score": [1 - math.prod(map(harmless.__getitem__, words_of(text))) for text in texts]}
 
     return map_texts(docs, "score double", start).select(
         "doc_id", F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"), "score",
