@@ -34,7 +34,7 @@ BREAKS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 BITMAP_BITS = 1 << 28
 
 #: Bytes of text in one automaton, unless a text alone is longer.
-AUTOMATON_BYTES = 6_000_000
+AUTOMATON_BYTES = 2_000_000
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, list[str]]]:
@@ -79,9 +79,9 @@ def frequent_hashes(texts: DataFrame, least: int) -> np.ndarray:
         for words, lang, langs in _batches(batches):
             single, pair = _hashes(words, lang, langs)
             bits, n = np.unique(np.concatenate([single, pair[pair >= 0]]), return_counts=True)
-            for a in range(0, len(bits), 1 << 20):
-                yield pa.RecordBatch.from_arrays([pa.array(bits[a:a + (1 << 20)].astype(np.int32)),
-                                                  pa.array(np.minimum(n[a:a + (1 << 20)], least).astype(np.int32))], names=["bit", "n"])
+            for a in range(0, len(bits), 1 << 18):
+                yield pa.RecordBatch.from_arrays([pa.array(bits[a:a + (1 << 18)].astype(np.int32)),
+                                                  pa.array(np.minimum(n[a:a + (1 << 18)], least).astype(np.int32))], names=["bit", "n"])
 
     bit = F.col("bit") + 1
     blocks = (texts.mapInArrow(count, "bit int, n int").groupBy("bit").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
@@ -153,8 +153,8 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
                 longer = longer & pairs[i:i + len(depth)]
                 depth += longer
             for start, weight, n in automaton(words, lang, depth):
-                for a in range(0, len(start), 1 << 18):
-                    part = slice(a, a + (1 << 18))
+                for a in range(0, len(start), 1 << 16):
+                    part = slice(a, a + (1 << 16))
                     yield rows(lang[start[part]], _phrases(words, start[part], n), n, weight[part])
 
     counted = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
