@@ -30,8 +30,8 @@ LONGEST = 4
 #: Characters that no phrase crosses, and those between words.
 BREAKS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 
-#: Bits of the map of frequent hashes; 32 MB.
-BITMAP_BITS = 1 << 28
+#: Bits of the map of frequent hashes; 16 MB.
+BITMAP_BITS = 1 << 27
 
 #: Bytes of text in one automaton, unless a text alone is longer.
 AUTOMATON_BYTES = 2_000_000
@@ -82,6 +82,7 @@ def frequent_hashes(texts: DataFrame, least: int) -> np.ndarray:
             for a in range(0, len(bits), 1 << 18):
                 yield pa.RecordBatch.from_arrays([pa.array(bits[a:a + (1 << 18)].astype(np.int32)),
                                                   pa.array(np.minimum(n[a:a + (1 << 18)], least).astype(np.int32))], names=["bit", "n"])
+            del words, lang, single, pair, bits, n  # before the next ones are read
 
     bit = F.col("bit") + 1
     blocks = (texts.mapInArrow(count, "bit int, n int").groupBy("bit").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
@@ -125,7 +126,7 @@ def _phrases(words: Words, start: np.ndarray, n: int) -> pa.Array:
 
 
 def count_phrases(docs: DataFrame, least: int) -> DataFrame:
-    """``lang``, ``phrase``, ``words`` and ``n`` for phrases that occur ``least`` times or more.
+    """Stored ``lang``, ``phrase``, ``words`` and ``n`` of phrases that occur ``least`` times or more.
 
     A phrase of no words stands for all words of its language, however few.
     """
@@ -158,7 +159,11 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
                     yield rows(lang[start[part]], _phrases(words, start[part], n), n, weight[part])
 
     counted = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
-    return counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("words") == 0))
+    path = fresh_dir(docs.sparkSession, "phrases")
+    (counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+     .filter((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(path))
+    sent.unpersist()
+    return docs.sparkSession.read.parquet(path)
 
 
 def _part(first: Column | int, n: Column | int) -> Column:
@@ -177,10 +182,7 @@ def find_collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered
     the language; a NULL language is ``und``. Equal scores are ordered by ``a``, then by phrase.
     NULL and empty texts hold no phrases; long ones are read whole; repeated rows count again.
     """
-    spark = docs.sparkSession
-    path = fresh_dir(spark, "phrases")
-    count_phrases(docs, least).write.parquet(path)
-    counted = spark.read.parquet(path)
+    counted = count_phrases(docs, least)
     frequent = counted.filter("words > 0").select("lang", "phrase", "words", F.col("n").alias("a"))
     candidates = frequent.filter("words > 1")
     cuts = candidates.withColumn("cut", F.explode(F.sequence(F.lit(1), F.col("words") - 1))).select(
