@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.dates import datetime_from_parts, utc_date_from_text
 from tidewater.functions.documents import is_valid_json, json_text_fields, repair_document
 from tidewater.models import ods
-from tidewater.models.facts import order_amounts
+from tidewater.models.facts import order_amounts, price_document
 from tidewater.operators.sheet import header_day, unpivot_days
 
 
@@ -38,7 +38,7 @@ def test_order_amounts_rules(spark):
         ("{'grossOriginalAmount': 120, 'grossPromoDiscountAmount': 0.0}",),
         ("{'grossOriginalAmount': 10.5, 'grossPromoDiscountAmount': None, 'grossShippingAmount': 5}",),
         (None,)], "price string")
-    cols = order_amounts("price")
+    cols = order_amounts(price_document("price"))
     got = [tuple(r) for r in df.select(*cols.values()).collect()]
     assert got == [(120.0, 0.0, 0.0), (None, None, 0.0), (None, None, 0.0)]
 
@@ -110,3 +110,10 @@ def test_quarantine_split_passes_valid_rows_unchanged(spark):
     good = split_malformed(df, ["details", "label"])
     assert sorted(tuple(r) for r in good.collect()) == sorted(
         tuple(r) for r in df.filter(F.col("_id").isin("h1", "h4")).collect())
+
+
+def test_text_in_brackets_is_kept_and_nested_values_are_not(spark):
+    rows = [('{"a": "[DHL] Express", "b": 7}',), ('{"a": [1], "b": {"c": 2}}',), ('{"a": "{x}", "b": null} more',), (None,)]
+    fields = json_text_fields("doc", "a", "b")
+    found = spark.createDataFrame(rows, "doc string").select(fields.alias("f")).select("f.a", "f.b").collect()
+    assert [tuple(r) for r in found] == [("[DHL] Express", "7"), (None, None), (None, None), (None, None)]

@@ -67,3 +67,10 @@ def test_checks_filter_in_the_scan_and_shuffle_no_documents(spark, small_dir):
     assert "PushedFilters: [IsNull(_id)]" in plan(jobs.check_not_null_keys(spark, small_dir))
     text = plan(jobs.exact_duplicate_rows_report(spark, small_dir))
     assert "hashpartitioning(_row" in text and "hashpartitioning(_id" not in text
+
+
+def test_each_document_is_parsed_once(spark, small_dir):
+    from tidewater import jobs
+    for job, documents in ((jobs.fact_order, 1), (jobs.ods_shipments, 2), (jobs.fact_shipment, 2)):
+        plan = job(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(") == documents, job.__name__

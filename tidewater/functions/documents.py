@@ -50,13 +50,25 @@ def json_text_fields(json_text: Column | str, *fields: str) -> Column:
     Numbers keep their printed form ("7", "29.9") so callers cast them. A field that holds
     an object or array is NULL, and so are all when the text is not one valid JSON object.
     """
-    found = _only_document(json_text, "struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">")
+    text = _col(json_text)
+    kind = "array<struct<" + ", ".join(f"`{f}`: string" for f in fields) + ">>"
 
-    def scalar(field: str) -> Column:
-        value = found[field]
-        return F.when(~value.rlike(r"^[\[{]"), value).alias(field)
+    def scalar(document: Column, field: str) -> Column:
+        value = document[field]
+        # Text may begin with a bracket, too; only then is the value's type looked up.
+        return F.when(~value.rlike(r"^[\[{]") | ~_is_nested(text, field), value).alias(field)
 
-    return F.struct(*map(scalar, fields))
+    # Bound to a variable, the parsed document is not repeated for each of its uses.
+    parsed = F.array(F.from_json(F.concat(F.lit("["), text, F.lit("]")), kind))
+    one = F.transform(parsed, lambda found: F.struct(*[scalar(F.when(F.size(found) == 1, F.get(found, F.lit(0))), f) for f in fields]))
+    return F.get(one, F.lit(0))
+
+
+def _is_nested(json_text: Column, field: str) -> Column:
+    """Whether a field of a document holds an object or an array."""
+    document, path = F.try_parse_json(json_text), f"$.{field}"
+    return (F.try_variant_get(document, path, "array<variant>").isNotNull()
+            | F.try_variant_get(document, path, "map<string, variant>").isNotNull())
 
 
 def _only_document(json_text: Column | str, kind: str) -> Column:

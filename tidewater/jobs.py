@@ -452,6 +452,12 @@ def refresh_warehouse(spark, root, as_of=REPORTING_DATE, price=marts.DEFAULT_PRI
     return run(spark, root, target or fresh_dir(spark, "warehouse"), as_of, price)
 
 
+def store_models_clustered(spark, root, as_of=REPORTING_DATE, target=None):
+    """Store every warehouse table arranged by its lookup columns and report each one's files."""
+    from tidewater.plans.storage import store_models
+    return store_models(spark, root, target or fresh_dir(spark, "models"), as_of)
+
+
 # ---- approximate statistics -------------------------------------------------------
 
 def approx_distinct_customers_daily(spark, root):

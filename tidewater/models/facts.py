@@ -19,28 +19,31 @@ DELIVERED_STATUS = "DELIVERED"
 ORDER_FACT_COLUMNS = ("_user", "createdAt", "status", "price")
 
 
-def order_amounts(price: Column | str) -> dict[str, Column]:
-    """Items, discount and shipping from the price document (quotes swapped, parsed once).
+def price_document(price: Column | str) -> Column:
+    """The price document's amounts as text; quotes swapped, parsed once."""
+    return json_text_fields(double_quotes(price), "grossOriginalAmount", "grossPromoDiscountAmount", "grossShippingAmount")
+
+
+def order_amounts(document: Column) -> dict[str, Column]:
+    """Items, discount and shipping from :func:`price_document`.
 
     A missing or null key, a NULL price or text that is not a valid JSON object gives
     NULL amounts, except shipping, which defaults to 0.
     """
-    doc = json_text_fields(double_quotes(price), "grossOriginalAmount",
-                           "grossPromoDiscountAmount", "grossShippingAmount")
     return {
-        "items_total": doc["grossOriginalAmount"].try_cast("double"),
-        "discount_total": doc["grossPromoDiscountAmount"].try_cast("double"),
-        "shipping_fee": F.coalesce(doc["grossShippingAmount"].try_cast("double"), F.lit(0.0)),
+        "items_total": document["grossOriginalAmount"].try_cast("double"),
+        "discount_total": document["grossPromoDiscountAmount"].try_cast("double"),
+        "shipping_fee": F.coalesce(document["grossShippingAmount"].try_cast("double"), F.lit(0.0)),
     }
 
 
 def fact_order(orders: DataFrame) -> DataFrame:
     """One row per order export row, with amounts and net revenue for paid orders."""
-    amounts = order_amounts("price")
+    amounts = order_amounts(F.col("_price"))
     net = (F.when(F.col("status") == F.lit(REVENUE_STATUS),
                   F.col("items_total") - F.col("discount_total") + F.col("shipping_fee"))
            .otherwise(F.lit(0.0)))
-    return (orders
+    return (orders.withColumn("_price", price_document("price"))
             .select(F.col("_id").alias("order_id"), F.col("_user").alias("customer_id"),
                     F.lit(None).cast("string").alias("subscription_id"),
                     utc_date_from_text("createdAt").alias("order_date"),

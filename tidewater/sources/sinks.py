@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DAY = "ingest_date"
@@ -156,3 +156,21 @@ def write_new_version(df: DataFrame, target: str, cluster_by: Sequence[str] = ()
     df.withColumn(VERSION, F.lit(version)).write.mode("append").partitionBy(VERSION).parquet(target)
     spark.range(1).select(F.lit(version).alias(VERSION)).coalesce(1).write.mode("append").parquet(f"{target}/{COMMITTED}")
     return spark.read.parquet(target).filter(F.col(VERSION) == F.lit(version)).drop(VERSION)
+
+
+def file_layout(table: DataFrame, lookup: str, partition_col: str | None = None) -> DataFrame:
+    """One row with ``row_count``, ``file_count`` and ``overlapping_files`` of a stored table.
+
+    A file overlaps if its range of ``lookup`` values, NULLs ignored, shares more than an end
+    point with that of another file in its partition, so a lookup may have to read both.
+    """
+    partition = F.col(partition_col) if partition_col else F.lit(0)
+    files = (table.groupBy(partition.alias("_part"), F.col("_metadata.file_path").alias("_file"))
+             .agg(F.min(lookup).alias("_low"), F.max(lookup).alias("_high"), F.count(F.lit(1)).alias("_rows")))
+    in_order = Window.partitionBy("_part").orderBy("_low", "_high", "_file")
+    before = F.max("_high").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min("_low").over(in_order.rowsBetween(1, Window.unboundedFollowing))
+    overlaps = F.coalesce(before > F.col("_low"), F.lit(False)) | F.coalesce(after < F.col("_high"), F.lit(False))
+    return (files.withColumn("_overlaps", overlaps)
+            .agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"), F.count(F.lit(1)).alias("file_count"),
+                 F.count_if("_overlaps").alias("overlapping_files")))
