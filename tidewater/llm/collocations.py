@@ -33,6 +33,9 @@ BREAKS, BLANKS = b".,;:!?\n\v\f\r", b" \t"
 #: Bits of the map of frequent hashes; 16 MB.
 BITMAP_BITS = 1 << 27
 
+#: Bits of the map that are counted together.
+BLOCK_BITS = 1 << 16
+
 #: Bytes of text in one automaton, unless a text alone is longer.
 AUTOMATON_BYTES = 2_000_000
 
@@ -73,26 +76,53 @@ def _hashes(words: Words, lang: np.ndarray, langs: list[str]) -> tuple[np.ndarra
 def frequent_hashes(texts: DataFrame, least: int) -> np.ndarray:
     """Bitmap of the hashes of words and pairs that occur ``least`` times or more in all ``texts``.
 
-    Where hashes coincide, a rare word may count as frequent, but no frequent one is missed.
+    Counts travel by block of neighbouring bits, sorted, which takes three bytes a hash instead
+    of a row; a task adds up one block at a time. Where hashes coincide, a rare word may count as
+    frequent, but no frequent one is missed.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, lang, langs in _batches(batches):
             single, pair = _hashes(words, lang, langs)
             bits, n = np.unique(np.concatenate([single, pair[pair >= 0]]), return_counts=True)
-            for a in range(0, len(bits), 1 << 18):
-                yield pa.RecordBatch.from_arrays([pa.array(bits[a:a + (1 << 18)].astype(np.int32)),
-                                                  pa.array(np.minimum(n[a:a + (1 << 18)], least).astype(np.int32))], names=["bit", "n"])
+            blocks, first = np.unique(bits // BLOCK_BITS, return_index=True)
+            ends = np.append(first, len(bits))
+            places, counts = (bits % BLOCK_BITS).astype("<u2"), np.minimum(n, least).astype("<u4")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(blocks.astype(np.int32)), _binaries(places, ends), _binaries(counts, ends)],
+                names=["block", "places", "counts"])
             del words, lang, single, pair, bits, n  # before the next ones are read
 
-    bit = F.col("bit") + 1
-    blocks = (texts.mapInArrow(count, "bit int, n int").groupBy("bit").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-              .groupBy(F.bitmap_bucket_number(bit).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")))
-    bitmap = np.zeros((BITMAP_BITS // 32768, 4096), np.uint8)
-    for row in blocks.toLocalIterator():
-        bitmap[row.block - 1] = np.frombuffer(row.bits, np.uint8)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, total = None, np.zeros(BLOCK_BITS, np.int64)
+
+        def row() -> pa.RecordBatch:
+            bits = np.packbits(total >= least, bitorder="little").tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([bits])], names=["block", "bits"])
+
+        for batch in batches:
+            for number, places, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if number != block:
+                    if block is not None:
+                        yield row()
+                    block, total = number, np.zeros(BLOCK_BITS, np.int64)
+                total[np.frombuffer(places, "<u2")] += np.frombuffer(counts, "<u4")
+        if block is not None:
+            yield row()
+
+    blocks = (texts.mapInArrow(count, "block int, places binary, counts binary")
+              .repartition("block").sortWithinPartitions("block").mapInArrow(add, "block int, bits binary"))
+    bitmap = np.zeros((BITMAP_BITS // BLOCK_BITS, BLOCK_BITS // 8), np.uint8)
+    for row in blocks.collect():  # the bitmap's size at most
+        bitmap[row.block] = np.frombuffer(row.bits, np.uint8)
     return bitmap.ravel()
 
 
+def _binaries(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of the ranges of ``values`` between neighbouring ``ends``."""
+    offsets = (ends * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
 def _known(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bits >= 0) & ((bitmap[bits >> 3] >> (bits & 7).astype(np.uint8)) & 1 == 1)
 
