@@ -36,6 +36,9 @@ BITMAP_BITS = 1 << 27
 #: Bits of the map that are counted together.
 BLOCK_BITS = 1 << 16
 
+#: Parts in which a language's phrases are ranked before the best of each are ranked together.
+RANKED_PARTS = 64
+
 #: Bytes of text in one automaton, unless a text alone is longer.
 AUTOMATON_BYTES = 2_000_000
 
@@ -229,8 +232,10 @@ def find_collocations(docs: DataFrame, least: int = 30, top: int = 2000, covered
                .groupBy("lang", "phrase").agg(F.max("a").alias("_longer")))
     kept = scored.join(holders, ["lang", "phrase"], "left").filter(
         F.col("_longer").isNull() | (F.col("_longer").cast("decimal(20,0)") * 100 < F.col("a").cast("decimal(20,0)") * covered))
-    by_score = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    best = kept.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= top)
+    best = kept
+    for part in (["lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKED_PARTS))], ["lang"]):
+        by_score = Window.partitionBy(*part).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        best = best.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= top)
     totals = counted.filter("words = 0").select("lang", "n")
     return best.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
