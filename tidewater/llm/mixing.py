@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import fresh_dir
+
 #: Exponent that turns a source's share of all text into its default weight: 1 keeps the
 #: shares as they are, 0 makes all sources equal.
 FLATTENING = 0.7
@@ -17,6 +19,9 @@ FLATTENING = 0.7
 #: Highest mean of one Poisson draw; a higher rate is drawn as the sum of several.
 DRAW_RATE = 32.0
 
+#: Most sources whose rates are sent to every task; a rate's table takes about a kilobyte.
+SENT_SOURCES = 10_000
+
 
 def poisson_table(rate: Column) -> Column:
     """P(X <= k) for k = 0, 1, ..., up to where it is 1 within double precision."""
@@ -60,11 +65,16 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
     :data:`FLATTENING`. Documents without a source form one source, which ``weights`` calls
     ``""``; NULL texts count one byte. Rows with equal ``doc_id`` and ``source`` draw the
     same number. Rows are dealt to partitions by a hash of document and copy and sorted by
-    it within, which is a global shuffle whose order depends on the seed alone.
+    it within, which is a global shuffle whose order depends on the seed alone. The rates
+    are stored first, so that up to :data:`SENT_SOURCES` of them go to the documents.
     """
-    rates = source_rates(docs, weights, epochs).select(F.struct(
+    path = fresh_dir(docs.sparkSession, "rates")
+    source_rates(docs, weights, epochs).select(F.struct(
         F.coalesce("source", F.lit("")).alias("name"), F.col("source").isNull().alias("none"),
-        "draws", "table").alias("_mix"))
+        "draws", "table").alias("_mix")).write.parquet(path)
+    rates = docs.sparkSession.read.parquet(path)
+    if rates.count() <= SENT_SOURCES:
+        rates = F.broadcast(rates)
     named = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")
     source = F.col("_doc.source")
     key = [F.lit(seed), F.col("_doc.doc_id"), source]
