@@ -99,15 +99,31 @@ def test_text_statistics():
 def test_quality_keeps_ordinary_texts_and_drops_junk(spark, odd, none):
     good = [(i, prose(i)) for i in range(60)]
     junk = [(100 + i, " ".join(f"{w.upper()}%%% |" for w in prose(i, 80).split())) for i in range(8)]
-    docs = spark.createDataFrame(good + junk, "doc_id long, text string")
-    trusted = docs.filter("doc_id < 40").select("text")
+    docs = spark.createDataFrame([(*row, "en") for row in good + junk], "doc_id long, text string, lang string")
+    trusted = docs.filter("doc_id < 40")
     kept = {r.doc_id for r in quality.judge_quality(docs, trusted).filter("kept").collect()}
     assert kept == {i for i, _ in good}
     assert {r.doc_id for r in quality.keep_good(docs, trusted).collect()} == kept
-    rows = {r.doc_id: r for r in quality.judge_quality(odd, none.select("text")).collect()}
+    rows = {r.doc_id: r for r in quality.judge_quality(odd, none).collect()}
     assert rows[3].base_failed and rows[10].base_failed and rows[0].kept and not rows[2].kept
-    assert quality.keep_good(odd, none.select("text")).columns == odd.columns
-    assert quality.judge_quality(none, none.select("text")).count() == 0
+    assert quality.keep_good(odd, none).columns == odd.columns
+    assert quality.judge_quality(none, none).count() == 0
+
+
+def test_languages_with_few_trusted_texts_keep_their_good_texts(spark):
+    """Made-up languages: each has words of its own; junk repeats odd signs between them."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for lang, letters, n in (("big", "abcdefghij", 600), ("small", "klmnopqrst", 150), (None, "uvwxyzäöüé", 60)):
+        vocabulary = ["".join(rng.choice(list(letters), rng.integers(2, 8))) for _ in range(300)]
+        for i in range(n):
+            words = rng.choice(vocabulary, 150)
+            rows.append((len(rows), (" ".join(words) if i % 10 else " ".join(f"{w}#|%$" for w in words)), lang, i))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, i int")
+    trusted = docs.filter("i % 10 > 0 AND (lang = 'big' AND i < 400 OR lang = 'small' AND i < 23 OR lang IS NULL AND i < 5)")
+    assert [r["count"] for r in trusted.groupBy("lang").count().orderBy("lang").collect()] == [4, 360, 20]
+    kept = {r.doc_id for r in quality.judge_quality(docs, trusted).filter("kept").collect()}
+    assert kept == {i for i, _, lang, n in rows if n % 10 or lang is None}
 
 
 def test_archives_give_back_every_page(spark, tmp_path):
