@@ -270,7 +270,7 @@ def test_linked_groups_equal_all_pairs():
 def test_near_duplicates_of_odd_rows(odd, none):
     kept = near_duplicates.drop_near_duplicates(odd)
     assert kept.columns == odd.columns
-    assert sorted(r.doc_id for r in kept.filter("doc_id IS NOT NULL").collect()) == [0, 0, *range(2, len(ODD))]
+    assert sorted(r.doc_id for r in kept.collect()) == [0, *range(2, len(ODD))]
     assert near_duplicates.group_near_duplicates(none).count() == 0
 
 
@@ -381,7 +381,30 @@ def test_likeness_of_very_long_texts():
     assert abs(np.mean(errors)) < 0.06
 
 
+def test_one_row_of_each_repeated_document_stays(spark):
+    copy, other, alone = prose(1), prose(2), prose(3)
+    near = copy + " end"
+    rows = [(1, copy, 1), (1, copy, 2), (5, near, 3), (None, copy, 4), (None, other, 5), (None, other, 6),
+            (7, alone, 7), (8, "", 8), (9, None, 9), (9, None, 10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, digest int")
+    kept = near_duplicates.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter(
+        [(1, copy), (None, other), (7, alone), (8, ""), (9, None)])
+    assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_pipeline_runs_over_the_small_tables(spark, small_dir):
     import corpus_pipeline
     out = corpus_pipeline.run(spark, small_dir)
     assert out.columns == ["doc_id", "n_tokens", "ids"] and out.count() > 50
+
+
+@pytest.mark.parametrize("rows", [0, 1])
+def test_pipeline_takes_empty_tables_repeated_rows_and_clashing_columns(spark, tmp_path, odd, rows):
+    import corpus_pipeline
+    docs = odd.union(odd) if rows else odd.limit(0)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    found = Counter(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    assert set(found) <= {0, 7, 8} and bool(found) == bool(rows)

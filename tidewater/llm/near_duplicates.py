@@ -130,13 +130,13 @@ def _written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined with a written table of distinct ``doc_id``.
+def _with_ids(docs: DataFrame, ids: DataFrame, how: str, key: Column | None = None) -> DataFrame:
+    """``docs`` joined with a written table of distinct ``doc_id``, by ``key`` if given.
 
     A list of up to :data:`SENT_IDS` is sent to the documents, so that texts need not move.
     """
     few = ids.limit(SENT_IDS + 1).count() <= SENT_IDS
-    return docs.join(F.broadcast(ids) if few else ids, "doc_id", how)
+    return docs.join(F.broadcast(ids) if few else ids, "doc_id" if key is None else key == ids["doc_id"], how)
 
 
 def _least_equal(percent: int) -> float:
@@ -341,10 +341,20 @@ def group_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bl
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that are not kept; all columns stay as they are.
+    """One document of each group of ``docs``; all columns stay as they are.
 
-    Rows without an id are kept, as nothing names them.
+    Of rows that repeat both id and text one stays. Rows without an id are told apart by their
+    text and stay only where no document with an id is in their group. Texts without words are
+    in no group; very long ones are compared whole.
     """
-    groups = group_near_duplicates(docs, words, percent)
-    dropped = _written(groups.filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct(), "dropped")
-    return _with_ids(docs, dropped, "left_anti").select(docs.columns)
+    named = F.coalesce(docs["doc_id"], F.shiftrightunsigned(F.xxhash64(docs["text"]), 2).bitwiseOR(F.lit(1 << 62)))
+    groups = group_near_duplicates(docs.select(named.alias("doc_id"), "text"), words, percent)
+    listed = _written(groups.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+                      .filter("NOT kept OR n > 1"), "listed")
+    single = _with_ids(docs, listed.select("doc_id"), "left_anti", named)
+    repeated = listed.filter("kept").select("doc_id")
+    if repeated.isEmpty():
+        return single
+    rows = _with_ids(docs, repeated, "left_semi", named).select(
+        named.alias("id"), F.sha2("text", 256).alias("digest"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    return single.union(rows.dropDuplicates(["id", "digest"]).select("row.*"))
