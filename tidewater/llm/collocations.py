@@ -42,9 +42,12 @@ RANKED_PARTS = 64
 #: Bytes of text in one automaton, unless a text alone is longer.
 AUTOMATON_BYTES = 2_000_000
 
+#: Bytes of text whose hashes are counted together, unless a text alone is longer.
+COUNTED_BYTES = 6_000_000
 
-def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray, list[str]]]:
-    """Words of many texts, the language number of each word and the languages."""
+
+def _batches(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[tuple[Words, np.ndarray, list[str]]]:
+    """Words of ``least_bytes`` of texts at a time, the language number of each word and the languages."""
     def parsed(langs: list[str], texts: list[str]) -> tuple[Words, np.ndarray, list[str]]:
         words = split_words(texts, BREAKS, BLANKS, lower=True)
         known, number = np.unique(np.array(langs, object), return_inverse=True)
@@ -60,7 +63,7 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndar
             langs += batch.column(0).slice(a, b - a).to_pylist()
             texts += batch.column(1).slice(a, b - a).to_pylist()
             size += sum(map(len, texts[a - b:]))
-            if size >= AUTOMATON_BYTES:
+            if size >= least_bytes:
                 yield parsed(langs, texts)
                 langs, texts, size = [], [], 0
     if texts:
@@ -83,13 +86,15 @@ def frequent_hashes(texts: DataFrame, least: int) -> np.ndarray:
     of a row; a task adds up one block at a time. Where hashes coincide, a rare word may count as
     frequent, but no frequent one is missed.
     """
+    counted = np.min_scalar_type(least)  # higher counts are cut to ``least``
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, lang, langs in _batches(batches):
+        for words, lang, langs in _batches(batches, COUNTED_BYTES):
             single, pair = _hashes(words, lang, langs)
             bits, n = np.unique(np.concatenate([single, pair[pair >= 0]]), return_counts=True)
             blocks, first = np.unique(bits // BLOCK_BITS, return_index=True)
             ends = np.append(first, len(bits))
-            places, counts = (bits % BLOCK_BITS).astype("<u2"), np.minimum(n, least).astype("<u4")
+            places, counts = (bits % BLOCK_BITS).astype("<u2"), np.minimum(n, least).astype(counted)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(blocks.astype(np.int32)), _binaries(places, ends), _binaries(counts, ends)],
                 names=["block", "places", "counts"])
@@ -108,7 +113,7 @@ def frequent_hashes(texts: DataFrame, least: int) -> np.ndarray:
                     if block is not None:
                         yield row()
                     block, total = number, np.zeros(BLOCK_BITS, np.int64)
-                total[np.frombuffer(places, "<u2")] += np.frombuffer(counts, "<u4")
+                total[np.frombuffer(places, "<u2")] += np.frombuffer(counts, counted)
         if block is not None:
             yield row()
 
@@ -168,15 +173,15 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bitmap = sent.value
-        for words, lang, langs in _batches(batches):
+        for words, lang, langs in _batches(batches, AUTOMATON_BYTES):
             known = pa.array(langs, pa.string())
 
-            def rows(lang: np.ndarray, phrases: pa.Array, n: int, weight: np.ndarray) -> pa.RecordBatch:
-                return pa.RecordBatch.from_arrays([known.take(pa.array(lang)), phrases, pa.array(np.full(len(weight), n, np.int32)),
-                                                   pa.array(weight.astype(np.int64))], names=["lang", "phrase", "words", "n"])
+            def rows(lang: np.ndarray, phrases: pa.Array, weight: np.ndarray) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([known.take(pa.array(lang)), phrases, pa.array(weight.astype(np.int64))],
+                                                  names=["lang", "phrase", "n"])
 
             total = np.bincount(lang, minlength=len(langs))
-            yield rows(np.arange(len(langs)), pa.array([""] * len(langs)), 0, total)
+            yield rows(np.arange(len(langs)), pa.array([""] * len(langs)), total)
             if not len(lang):
                 continue
             single, pair = _hashes(words, lang, langs)
@@ -189,11 +194,12 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
             for start, weight, n in automaton(words, lang, depth):
                 for a in range(0, len(start), 1 << 16):
                     part = slice(a, a + (1 << 16))
-                    yield rows(lang[start[part]], _phrases(words, start[part], n), n, weight[part])
+                    yield rows(lang[start[part]], _phrases(words, start[part], n), weight[part])
 
-    counted = texts.mapInArrow(count, "lang string, phrase string, words int, n long")
+    counted = texts.mapInArrow(count, "lang string, phrase string, n long")
     path = fresh_dir(docs.sparkSession, "phrases")
-    (counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    length = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
+    (counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("words", length)
      .filter((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(path))
     sent.unpersist()
     return docs.sparkSession.read.parquet(path)
