@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewater.models import dimensions, facts, marts, ods
+from tidewater.models import dimensions, facts, marts, ods, order_shares
 from tidewater.quality import checks, integrity
-from tidewater.reports import (analyst, approximate, baskets, customers, history, operations, renewals,
+from tidewater.reports import (analyst, approximate, attribution, baskets, customers, history, operations, renewals,
                                subscriptions)
 from tidewater.session import fresh_dir
 from tidewater.tables import STAGE_TABLES, read_table
@@ -111,6 +111,11 @@ def fact_order_current(spark, root):
     return facts.fact_order_current(_t(spark, root, "shop_orders"))
 
 
+def fact_order_by_subscription(spark, root):
+    """Each order's current amounts divided among the subscriptions it served."""
+    return order_shares.fact_order_by_subscription(_t(spark, root, "shop_orders"), _t(spark, root, "order_items"))
+
+
 def fact_shipment(spark, root):
     """Shipment fact, one row per export row: status, delivery time and carrier."""
     return facts.fact_shipment(_t(spark, root, "shipments"))
@@ -475,6 +480,27 @@ def approx_heavy_customers(spark, root):
     return approximate.approx_heavy_customers(_t(spark, root, "shipments"))
 
 
+# ---- marketing channels -----------------------------------------------------------
+
+def _attribution(spark, root):
+    """Subscriptions with their channel, and acquisition by month and channel."""
+    clicks = attribution.readable_clicks(_t(spark, root, "ad_clicks"))
+    attributed = attribution.attributed_subscriptions(dim_subscription(spark, root), clicks)
+    spend = attribution.channel_spend_daily(_t(spark, root, "marketing_spend"))
+    return attributed, attribution.channel_acquisition_monthly(attributed, clicks, spend)
+
+
+def channel_acquisition_monthly(spark, root):
+    """Clicks, new subscriptions, spend and acquisition cost per month and channel, by last click."""
+    return _attribution(spark, root)[1]
+
+
+def channel_payback(spark, root, as_of=REPORTING_DATE):
+    """How much of its monthly spend each channel has earned back, and after how many months."""
+    attributed, acquisition = _attribution(spark, root)
+    return attribution.channel_payback(acquisition, attributed, fact_order_by_subscription(spark, root), as_of)
+
+
 # ---- models -----------------------------------------------------------------------
 
 # Cutoff of the churn-risk scoring; the next 90 days of exports are held out.
