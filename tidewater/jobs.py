@@ -8,9 +8,11 @@ the reporting date, which defaults to the last day of the exported history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.models import dimensions, facts, marts, ods, order_shares
-from tidewater.quality import checks, integrity
+from tidewater.plans import changes
+from tidewater.quality import builds, checks, integrity
 from tidewater.reports import (analyst, approximate, attribution, baskets, customers, history, operations, renewals,
                                subscriptions)
 from tidewater.session import fresh_dir
@@ -480,6 +482,32 @@ def approx_heavy_customers(spark, root):
     return approximate.approx_heavy_customers(_t(spark, root, "shipments"))
 
 
+# ---- changes between loads and builds ---------------------------------------------
+
+# Last load day of the older build that a new one is compared with by default.
+PREVIOUS_BUILD = "2024-11-30"
+
+
+def stage_change_log(spark, root, target=None):
+    """Bring the change log at ``target`` (default: a new one) up to date and return it."""
+    target = target or fresh_dir(spark, "change-log")
+    changes.extend_change_log(spark, root, target)
+    return changes.read_change_log(spark, target)
+
+
+def compare_warehouse_builds(spark, root, previous=PREVIOUS_BUILD):
+    """Differences between the customers, subscriptions and orders built from loads up to ``previous`` and from all."""
+    def build(*names, model):
+        tables = [_t(spark, root, n) for n in names]
+        loaded = [t.filter(F.col("ingest_date") <= F.lit(previous).cast("date")) for t in tables]
+        return model(*loaded), model(*tables)
+
+    return builds.compare_all({
+        "dim_customer_current": ("customer_id", *build(*CUSTOMER_SOURCES, model=dimensions.dim_customer_current)),
+        "dim_subscription": ("subscription_id", *build("subscriptions", model=dimensions.dim_subscription)),
+        "fact_order_current": ("order_id", *build("shop_orders", model=facts.fact_order_current))})
+
+
 # ---- marketing channels -----------------------------------------------------------
 
 def _attribution(spark, root):
