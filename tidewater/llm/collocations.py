@@ -2,9 +2,10 @@
 
 Phrases are counted by weighted automata:
 
-1. Pairs of neighbouring words are counted by hash. A bitmap of fixed size keeps which of the
-   hashes occur often enough; no phrase with a rarer pair can be frequent.
-2. A task sorts the word sequences that start at each place and have frequent pairs only. The
+1. Words and pairs of neighbouring words are counted by hash, then triples whose pairs are
+   frequent. Bitmaps of fixed size keep which of the hashes occur often enough; no phrase with
+   a rarer pair or triple can be frequent.
+2. A task sorts the word sequences that start at each place and have frequent parts only. The
    sorted sequences form an acyclic automaton: a state is a range with a common beginning, and
    its weight, the number of sequences in the range, is the count of that phrase.
 3. The automata of all tasks are united, and the weights of equal phrases summed, in Spark.
@@ -17,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,18 +72,40 @@ def _batches(batches: Iterator[pa.RecordBatch], least_bytes: int) -> Iterator[tu
         yield parsed(langs, texts)
 
 
-def _hashes(words: Words, lang: np.ndarray, langs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Bit of each word and of each pair of neighbouring words, by language; broken pairs have none."""
+def _hashes(words: Words, lang: np.ndarray, langs: list[str], longest: int) -> list[np.ndarray]:
+    """For phrases of one to ``longest`` words: the bit of that at each word, by language; broken ones have -1."""
     seeds = mix(np.array([int.from_bytes(name.encode()[-8:], "little") for name in langs], np.uint64))
-    single = words.names ^ seeds[lang]
-    pair = mix(single[:-1] * np.uint64(3) + words.names[1:])
     mask = np.uint64(BITMAP_BITS - 1)
-    return (single & mask).astype(np.int64), np.where(words.broken[:-1], -1, (pair & mask).astype(np.int64))
+    phrase, broken = words.names ^ seeds[lang], np.zeros(len(lang), bool)
+    bits = [(phrase & mask).astype(np.int64)]
+    for i in range(1, longest):
+        phrase = mix(phrase[:-1] * np.uint64(3) + words.names[i:])
+        broken = broken[:-1] | words.broken[i - 1:-1]
+        bits.append(np.where(broken, -1, (phrase & mask).astype(np.int64)))
+    return bits
 
 
-def frequent_hashes(texts: DataFrame, least: int) -> np.ndarray:
+def _depths(bits: list[np.ndarray], bitmaps: list[np.ndarray], longest: int) -> np.ndarray:
+    """Words, up to ``longest``, of the longest phrase at each word whose words, pairs and triples are all frequent.
+
+    The first of ``bitmaps`` knows words and pairs, the second, if given, triples.
+    """
+    depth = _known(bitmaps[0], bits[0]).astype(np.int64)
+    parts = [np.append(_known(bitmap, b), np.zeros(longest, bool)) for bitmap, b in zip(bitmaps, bits[1:])]
+    longer = depth > 0
+    for i in range(longest - 1):
+        longer = longer & parts[0][i:i + len(depth)]
+        if i and len(parts) > 1:
+            longer = longer & parts[1][i - 1:i - 1 + len(depth)]
+        depth += longer
+    return depth
+
+
+def frequent_hashes(texts: DataFrame, least: int, pairs: Broadcast | None = None) -> np.ndarray:
     """Bitmap of the hashes of words and pairs that occur ``least`` times or more in all ``texts``.
 
+    Given that bitmap as ``pairs``, the bitmap of the triples made of frequent pairs instead.
+
     Counts travel by block of neighbouring bits, sorted, which takes three bytes a hash instead
     of a row; a task adds up one block at a time. Where hashes coincide, a rare word may count as
     frequent, but no frequent one is missed.
@@ -90,15 +114,18 @@ def frequent_hashes(texts: DataFrame, least: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words, lang, langs in _batches(batches, COUNTED_BYTES):
-            single, pair = _hashes(words, lang, langs)
-            bits, n = np.unique(np.concatenate([single, pair[pair >= 0]]), return_counts=True)
+            hashes = _hashes(words, lang, langs, 2 if pairs is None else 3)
+            if pairs is not None:
+                hashes = [hashes[2][_depths(hashes[:2], [pairs.value], 3)[:len(hashes[2])] == 3]]
+            hashes = np.concatenate(hashes)
+            bits, n = np.unique(hashes[hashes >= 0], return_counts=True)
             blocks, first = np.unique(bits // BLOCK_BITS, return_index=True)
             ends = np.append(first, len(bits))
             places, counts = (bits % BLOCK_BITS).astype("<u2"), np.minimum(n, least).astype(counted)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(blocks.astype(np.int32)), _binaries(places, ends), _binaries(counts, ends)],
                 names=["block", "places", "counts"])
-            del words, lang, single, pair, bits, n  # before the next ones are read
+            del words, lang, hashes, bits, n  # before the next ones are read
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, total = None, np.zeros(BLOCK_BITS, np.int64)
@@ -169,10 +196,12 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     A phrase of no words stands for all words of its language, however few.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    sent = docs.sparkSession.sparkContext.broadcast(frequent_hashes(texts, least))
+    send = docs.sparkSession.sparkContext.broadcast
+    pairs = send(frequent_hashes(texts, least))
+    triples = send(frequent_hashes(texts, least, pairs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bitmap = sent.value
+        bitmaps = [pairs.value, triples.value]
         for words, lang, langs in _batches(batches, AUTOMATON_BYTES):
             known = pa.array(langs, pa.string())
 
@@ -184,13 +213,7 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
             yield rows(np.arange(len(langs)), pa.array([""] * len(langs)), total)
             if not len(lang):
                 continue
-            single, pair = _hashes(words, lang, langs)
-            pairs = np.append(_known(bitmap, pair), np.zeros(LONGEST, bool))
-            depth = _known(bitmap, single).astype(np.int64)
-            longer = depth > 0
-            for i in range(LONGEST - 1):
-                longer = longer & pairs[i:i + len(depth)]
-                depth += longer
+            depth = _depths(_hashes(words, lang, langs, 3), bitmaps, LONGEST)
             for start, weight, n in automaton(words, lang, depth):
                 for a in range(0, len(start), 1 << 16):
                     part = slice(a, a + (1 << 16))
@@ -201,7 +224,8 @@ def count_phrases(docs: DataFrame, least: int) -> DataFrame:
     length = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     (counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).withColumn("words", length)
      .filter((F.col("n") >= least) | (F.col("words") == 0)).write.parquet(path))
-    sent.unpersist()
+    pairs.unpersist()
+    triples.unpersist()
     return docs.sparkSession.read.parquet(path)
 
 
