@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tidewater.streaming import reports
+from tidewater.streaming.latest import latest_version_changes
 
 D = dt.date
 SCHEMA = ("_id string, _user string, _deliveryAddress string, _invoiceAddress string, createdAt string, "
@@ -100,3 +101,16 @@ def test_shipment_upserts_survive_compaction_and_restart(spark, tmp_path):
     assert got == [("h1", "delivered", dt2.datetime(2024, 1, 4, 8, 0), D(2024, 1, 4)),
                    ("h2", "in_transit", None, D(2024, 1, 5))]
     assert (tmp_path / "out" / "base").exists()
+
+
+def test_changes_of_a_replayed_batch_are_the_same(spark, tmp_path):
+    state, schema = str(tmp_path / "state"), "id string, load int, v string"
+    # Made-up loads: repeats, a record without an id, and an older version that comes late.
+    loads = [[("a", 1, "x"), ("a", 2, "y"), (None, 1, "n")], [("a", 2, "y"), ("b", 1, None)],
+             [("a", 3, "z"), (None, 2, "m"), ("b", 0, "late")]]
+    changes = [{("a", 1, 2, "y"), (None, 1, 1, "n")}, {("b", 1, 1, None)},
+               {("a", -1, 2, "y"), ("a", 1, 3, "z"), (None, -1, 1, "n"), (None, 1, 2, "m")}]
+    for batch_id in (0, 1, 1, 2, 2):
+        rows = latest_version_changes(spark.createDataFrame(loads[batch_id], schema), batch_id, state, "id", "load").collect()
+        assert len(rows) == len(changes[batch_id])
+        assert {(r["id"], r["sign"], r["load"], r["v"]) for r in rows} == changes[batch_id]
