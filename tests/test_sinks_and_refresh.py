@@ -184,3 +184,18 @@ def test_sheets_that_gain_columns_land_by_header_in_any_order(spark, tmp_path):
     assert sorted((str(r.load_date), r.channel, str(r.spend_date), r.spend_amount) for r in cells.collect()) == [
         ("2024-01-01", "social ", "2024-01-01", 1200.0), ("2024-01-02", "social", "2024-01-01", 7.0),
         ("2024-01-03", "a\nb", "2024-01-01", 1.0), ("2024-01-03", "a\nb", "2024-01-02", 2.5)]
+
+
+def test_day_files_land_without_a_shuffle(spark, tmp_path):
+    files = {}
+    for day in ("2024-01-01", "2024-01-02"):
+        (tmp_path / day).mkdir()
+        (tmp_path / day / "countries.csv").write_text(f'"_id","name"\n"c1","{day}"\n', encoding="utf-8")
+        files[str(tmp_path / day / "countries.csv")] = day
+    context, target = spark.sparkContext, str(tmp_path / "stage")
+    context.setJobGroup("landing", "landing")
+    landing._land_files(spark, files, target, "countries")
+    context.setJobGroup("reading", "reading")
+    jobs = [context.statusTracker().getJobInfo(j) for j in context.statusTracker().getJobIdsForGroup("landing")]
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    assert sorted((r["name"], str(r["ingest_date"])) for r in spark.read.parquet(target).collect()) == [(d, d) for d in files.values()]
