@@ -160,6 +160,22 @@ def test_clustered_write_keeps_rows_and_sorts_files(spark, tmp_path):
         assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))  # files hold disjoint key ranges
 
 
+def test_clustered_write_computes_costly_rows_once(spark, tmp_path):
+    from tidewater.sources.sinks import clustered_write
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def costly(v):
+        computed.add(1)
+        return v % 7
+
+    rows = spark.range(300).select(costly("id").alias("k"), "id")
+    clustered_write(rows, str(tmp_path / "c"), ["k", "id"], compute_once=True)
+    assert computed.value == 300
+    assert spark.read.parquet(str(tmp_path / "c")).count() == 300
+    assert not rows.storageLevel.useDisk
+
+
 def test_landing_skips_tables_without_files(spark, tmp_path):
     drop, stage = str(tmp_path / "drop"), str(tmp_path / "stage")
     write_csv(f"{drop}/2024-01-01/users.csv", '"_id","createdAt"\n"u1",""\n')
