@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tidewater.streaming import reports
 from tidewater.streaming.latest import latest_version_changes
+from tidewater.streaming.sinks import fold_into_table, latest_table_version
 
 D = dt.date
 SCHEMA = ("_id string, _user string, _deliveryAddress string, _invoiceAddress string, createdAt string, "
@@ -114,3 +116,19 @@ def test_changes_of_a_replayed_batch_are_the_same(spark, tmp_path):
         rows = latest_version_changes(spark.createDataFrame(loads[batch_id], schema), batch_id, state, "id", "load").collect()
         assert len(rows) == len(changes[batch_id])
         assert {(r["id"], r["sign"], r["load"], r["v"]) for r in rows} == changes[batch_id]
+
+
+def test_folded_days_are_summed_by_many_tasks_and_stored_in_one_file(spark, tmp_path):
+    out, adaptive = str(tmp_path / "out"), spark.conf.get("spark.sql.adaptive.enabled")
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "bigint")
+    fold = fold_into_table(out, ["day"], ["n"], keep=lambda df: df.withColumn("task", task("day")))
+    # Adaptive execution would merge such small partitions; stateful streams run without it.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        fold(spark.range(200).selectExpr("id % 40 AS day", "1L AS n"), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    table = latest_table_version(spark, out)
+    rows = table.collect()
+    assert sorted((r["day"], r["n"]) for r in rows) == [(d, 5) for d in range(40)]
+    assert len({r["task"] for r in rows}) > 1 and len(table.inputFiles()) == 1
